@@ -107,12 +107,14 @@ def start_delay_by_task(executions: DataFrame, runs: DataFrame, late_seconds: fl
     """
     planned = distinct_runs(runs.select("run_id", "scheduled_at"))
     joined = executions.select("run_id", "task_name", "started_at").join(planned, "run_id")
-    delay = seconds_between(F.col("started_at"), F.col("scheduled_at"))
+    # Whole microseconds are summed exactly, so the mean does not depend on
+    # the order in which partitions are combined.
+    delay = F.unix_micros("started_at") - F.unix_micros("scheduled_at")
     return joined.withColumn("_d", delay).groupBy("task_name").agg(
         F.count("*").alias("executions"),
-        F.avg("_d").alias("avg_delay_s"),
-        F.max("_d").alias("max_delay_s"),
-        F.count_if(F.col("_d") > late_seconds).alias("late"),
+        (F.avg("_d") / 1e6).alias("avg_delay_s"),
+        (F.max("_d") / 1e6).alias("max_delay_s"),
+        F.count_if(F.col("_d") > late_seconds * 1e6).alias("late"),
     )
 
 

@@ -71,11 +71,11 @@ def start_delay_by_task(spark: SparkSession, root: str, late_seconds: float = 60
 START_DELAY_BY_TASK_SQL = """
 WITH r AS (SELECT DISTINCT run_id, scheduled_at FROM runs),
 d AS (
-  SELECT e.task_name, (epoch_us(e.started_at) - epoch_us(r.scheduled_at)) / 1e6 AS delay
+  SELECT e.task_name, epoch_us(e.started_at) - epoch_us(r.scheduled_at) AS delay
   FROM executions e JOIN r USING (run_id)
 )
-SELECT task_name, count(*) AS executions, avg(delay) AS avg_delay_s, max(delay) AS max_delay_s,
-       count(*) FILTER (WHERE delay > 60) AS late
+SELECT task_name, count(*) AS executions, avg(delay) / 1e6 AS avg_delay_s, max(delay) / 1e6 AS max_delay_s,
+       count(*) FILTER (WHERE delay > 60000000) AS late
 FROM d GROUP BY task_name
 """
 
