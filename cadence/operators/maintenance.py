@@ -8,13 +8,13 @@ immutable; each operator returns the next snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import rules
 from cadence.functions.timefmt import SECOND_PATTERN, ts_lit
 from cadence.operators import ids
-from cadence.operators.recurrence import launch_days, normalize_rules
+from cadence.operators.recurrence import expand_schedules
 from cadence.operators.runs import RUN_COLUMNS, distinct_runs
 from cadence.sources.requests import parse_requests
 
@@ -194,20 +194,22 @@ def materialize_runs(
 ) -> DataFrame:
     """Planned runs (status 'R') of every rule row, ids consecutive in (rule, time) order.
 
-    Each rule's matching days are computed as an array, so its launch count
-    and the position of each launch are known without ranking rows; rule
-    offsets come from ``ids.prefix_offsets``.
+    Launches come from the code-generated expansion. A rule launches at
+    most once per day, so the launches of one rule are bounded by its
+    calendar span, never by the data volume: numbering them with a window
+    per rule cannot skew. Rule offsets are the running launch counts of all
+    lower rules (``ids.prefix_offsets`` over the per-rule counts), and the
+    join on ``schedule_id`` shares its shuffle with the window.
     """
     now = ts_lit(as_of)
-    typed = normalize_rules(schedules).withColumn("_days", launch_days(from_day, to_day))
-    typed = typed.withColumn("_n", F.coalesce(F.size("_days"), F.lit(0))).filter(F.col("_n") > 0)
-    placed = ids.prefix_offsets(typed, "schedule_id", "_n")
-    exploded = placed.select("*", F.posexplode("_days").alias("_pos", "_day"))
-    second = F.col("hour") * 3600 + F.col("minute") * 60 + F.col("second")
-    launch = F.timestamp_seconds(F.unix_date("_day").cast("bigint") * 86400 + second)
-    return exploded.select(
-        (F.lit(start_id) + F.col("_offset") + F.col("_pos")).cast("bigint").alias("run_id"),
-        "schedule_id", "task_name", launch.alias("scheduled_at"), F.lit("R").alias("status"),
+    launches = expand_schedules(schedules, from_day, to_day)
+    counts = launches.groupBy("schedule_id").agg(F.count("*").alias("_n"))
+    offsets = ids.prefix_offsets(counts, "schedule_id", "_n").select("schedule_id", "_offset")
+    placed = launches.join(offsets, "schedule_id")
+    position = F.row_number().over(Window.partitionBy("schedule_id").orderBy("launch_at"))
+    return placed.select(
+        (F.lit(start_id) + F.col("_offset") + position - 1).cast("bigint").alias("run_id"),
+        "schedule_id", "task_name", F.col("launch_at").alias("scheduled_at"), F.lit("R").alias("status"),
         now.alias("created_at"), now.alias("updated_at"),
     )
 

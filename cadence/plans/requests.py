@@ -104,13 +104,22 @@ SELECT request_id, taskname AS task_name, len(errors) = 0 AS valid, errors FROM
 """
 
 
+def _checked(validated: DataFrame, out: str) -> DataFrame:
+    """Write the validated requests once, with the quarantine of invalid ones, and read them back.
+
+    Later steps then filter a stored ``valid`` column instead of re-running
+    the parse and the checks for every output.
+    """
+    checked = write_table(validated, out + "/requests_checked")
+    mt.quarantine(checked).write.parquet(out + "/quarantine")
+    return checked
+
+
 def create_cron_tasks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Apply cron-task creation requests; write the next task table and the quarantine."""
     tasks = table(spark, root, "cron_tasks")
-    validated = mt.cron_requests(table(spark, root, "api_requests"))
     out = new_output_dir(spark, "create_cron_tasks")
-    mt.quarantine(validated).write.parquet(out + "/quarantine")
-    valid = validated.filter("valid")
+    valid = _checked(mt.cron_requests(table(spark, root, "api_requests")), out).filter("valid")
     outcomes, inserted = mt.create_cron_tasks(tasks, valid, as_of)
     outcomes = write_table(outcomes, out + "/outcomes")
     write_table(tasks.unionByName(inserted), out + "/cron_tasks")
@@ -127,17 +136,16 @@ FROM v JOIN f USING (taskname)
 """
 
 
-def _upserted(spark: SparkSession, root: str, as_of) -> tuple[DataFrame, DataFrame]:
+def _upserted(spark: SparkSession, root: str, as_of, out: str) -> tuple[DataFrame, DataFrame]:
     schedules = table(spark, root, "schedules")
-    validated = mt.schedule_requests(table(spark, root, "api_requests"))
-    return mt.upsert_schedules(schedules, validated.filter("valid"), as_of), validated
+    valid = _checked(mt.schedule_requests(table(spark, root, "api_requests")), out).filter("valid")
+    return mt.upsert_schedules(schedules, valid, as_of), valid
 
 
 def upsert_schedules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Apply valid calendar-rule requests by name; the next rule table, written to a new folder."""
-    upserted, validated = _upserted(spark, root, as_of)
     out = new_output_dir(spark, "upsert_schedules")
-    mt.quarantine(validated).write.parquet(out + "/quarantine")
+    upserted, _ = _upserted(spark, root, as_of, out)
     return write_table(upserted, out + "/schedules")
 
 
@@ -149,11 +157,10 @@ def register_schedules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     plan reads is ever overwritten.
     """
     runs = table(spark, root, "runs")
-    upserted, validated = _upserted(spark, root, as_of)
     out = new_output_dir(spark, "register_schedules")
-    mt.quarantine(validated).write.parquet(out + "/quarantine")
+    upserted, valid = _upserted(spark, root, as_of, out)
     next_schedules = write_table(upserted, out + "/schedules")
-    applied = validated.filter("valid").select("task_name")
+    applied = valid.select("task_name")
     return write_table(mt.regenerate_runs(next_schedules, runs, applied, as_of), out + "/runs")
 
 
@@ -161,7 +168,7 @@ def schedule_change_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, log
     """Audit rows between the rule table and its upserted next version, appended to a log."""
     before = table(spark, root, "schedules")
     out = new_output_dir(spark, "schedule_change_log")
-    after = write_table(_upserted(spark, root, as_of)[0], out + "/schedules")
+    after = write_table(_upserted(spark, root, as_of, out)[0], out + "/schedules")
     rows = write_table(mt.schedule_change_log(before, after, as_of), out + "/rows")
     rows.write.mode("append").parquet(log_path or out + "/schedule_log")
     return rows

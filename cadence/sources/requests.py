@@ -31,10 +31,15 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
         .when(body == "", F.lit(EMPTY_BODY))
         .when(~is_object, F.lit(NOT_AN_OBJECT))
     )
-    parsed = F.when(is_object, F.from_json(body, BODY_SCHEMA))
-    return api_requests.select(
+    # The body is parsed once into a struct column; the fields are then read
+    # from that column instead of parsing the text once per field.
+    parsed = api_requests.select(
         "request_id", "received_at", "endpoint", is_object.alias("body_ok"), reason.alias("reason"),
-        *[parsed[k].alias(k) for k in REQUEST_FIELDS],
+        F.when(is_object, F.from_json(body, BODY_SCHEMA)).alias("_fields"),
+    )
+    return parsed.select(
+        "request_id", "received_at", "endpoint", "body_ok", "reason",
+        *[F.col(f"_fields.{k}").alias(k) for k in REQUEST_FIELDS],
     )
 
 
