@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.plans import cron, kpis, monitoring, recurrence, requests, resources, runs, worklists
+from cadence.plans import cron, kpis, monitoring, recurrence, requests, resources, runs, streaming, worklists
 from tests.compare import assert_same_rows, duck
 
 JOBS = [
@@ -63,6 +63,11 @@ JOBS = [
     (worklists.calendar_window, worklists.CALENDAR_WINDOW_SQL),
     (worklists.notification_feed, worklists.NOTIFICATION_FEED_SQL),
     (worklists.daily_notification_counts, worklists.DAILY_NOTIFICATION_COUNTS_SQL),
+    (streaming.stream_hourly_status, streaming.STREAM_HOURLY_STATUS_SQL),
+    (streaming.stream_current_status, streaming.STREAM_CURRENT_STATUS_SQL),
+    (streaming.stream_ready_runs, streaming.STREAM_READY_RUNS_SQL),
+    (streaming.stream_host_metrics, resources.HOST_METRICS_REPORT_SQL),
+    (streaming.stream_status_board, streaming.STREAM_STATUS_BOARD_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in JOBS]
