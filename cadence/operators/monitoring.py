@@ -14,12 +14,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.status import canonical_status
-from cadence.functions.timefmt import HOUR_PATTERN, to_datetime, ts_lit
+from cadence.functions.timefmt import HOUR_PATTERN, date_lit, to_datetime, ts_lit
+
+
+# Partition column of the day-partitioned run layout (see write_runs_by_day).
+DAY_PARTITION = "run_day"
 
 
 def filter_between(df: DataFrame, column: str, start, end) -> DataFrame:
-    """Rows with ``column`` in the closed range ``[start, end]``; reversed gives none."""
-    return df.filter(F.col(column).between(ts_lit(start), ts_lit(end)))
+    """Rows with ``column`` in the closed range ``[start, end]``; reversed gives none.
+
+    On a table partitioned by ``run_day`` the matching day range is added
+    as well, so whole day folders are skipped before any file is opened.
+    """
+    cond = F.col(column).between(ts_lit(start), ts_lit(end))
+    if DAY_PARTITION in df.columns:
+        lo, hi = to_datetime(start).date(), to_datetime(end).date()
+        cond = cond & F.col(DAY_PARTITION).between(date_lit(lo), date_lit(hi))
+    return df.filter(cond)
 
 
 def filter_around(df: DataFrame, column: str, as_of, radius: dt.timedelta) -> DataFrame:

@@ -141,8 +141,9 @@ def overdue_runs(runs: DataFrame, status_events: DataFrame, as_of) -> DataFrame:
     """Runs whose current status is still 'R' after their launch time passed."""
     at = to_datetime(as_of)
     past = runs.filter(F.col("scheduled_at") < ts_lit(at))
-    events = status_events.join(past.select("run_id"), "run_id", "left_semi")
-    late = current_status(past, events).filter(F.col("current") == "R")
+    # Past runs are most runs, so the events are not pre-filtered by them:
+    # the latest-event aggregate folds them map-side and joins once.
+    late = current_status(past, status_events).filter(F.col("current") == "R")
     return late.select(
         "run_id", "schedule_id", "task_name", "scheduled_at",
         (seconds_between(ts_lit(at), F.col("scheduled_at")) / 60.0).alias("late_minutes"),
@@ -200,19 +201,26 @@ def invalid_status_transitions(status_events: DataFrame) -> DataFrame:
     task, so the lag is taken in two levels: within ``(run_id, hour)``
     slices, and for the first change of a slice, from the last change of
     the run's previous non-empty hour (a table with one row per run and
-    hour).
+    hour). Both levels come from one windowed pass over the events, so the
+    events are scanned and shuffled once.
     """
-    events = status_events.distinct().withColumn("_slice", F.date_trunc("hour", "changed_at"))
-    order = [F.col("changed_at"), F.col("seq")]
-    in_slice = Window.partitionBy("run_id", "_slice").orderBy(*order)
-    with_prev = events.withColumn("_prev", F.lag("status").over(in_slice))
-    slice_last = events.groupBy("run_id", "_slice").agg(
-        F.max_by("status", F.struct("changed_at", "seq")).alias("_last")
+    # The join below would infer a NOT NULL filter on one side only; stating
+    # it here keeps both sides identical up to the shuffle, which is reused.
+    events = (
+        status_events.filter(F.col("run_id").isNotNull() & F.col("changed_at").isNotNull())
+        .distinct()
+        .withColumn("_slice", F.date_trunc("hour", "changed_at"))
     )
+    in_slice = Window.partitionBy("run_id", "_slice").orderBy("changed_at", "seq")
+    marked = events.withColumns({
+        "_prev": F.lag("status").over(in_slice),
+        "_is_last": F.lead("seq").over(in_slice).isNull(),
+    })
+    slice_last = marked.filter("_is_last").select("run_id", "_slice", F.col("status").alias("_last"))
     prior_slice = slice_last.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy("run_id").orderBy("_slice"))
     ).select("run_id", "_slice", "_carry")
-    joined = with_prev.join(prior_slice, ["run_id", "_slice"], "left")
+    joined = marked.join(prior_slice, ["run_id", "_slice"], "left")
     from_status = F.coalesce(F.col("_prev"), F.col("_carry"), F.lit("R"))
     return joined.select(
         "run_id", "seq", "changed_at", from_status.alias("from_status"), F.col("status").alias("to_status")

@@ -55,3 +55,20 @@ def test_cron_parse_is_not_copied_into_filters(spark, sf001):
     # The parse must be evaluated in its projections only; a filter copying it
     # would make the optimized plan many times larger than the parse itself.
     assert len(optimized(cron.expand_cron(spark, sf001))) < 60_000
+
+
+def test_day_partitions_are_pruned(spark, sf001, tmp_path):
+    from cadence.operators import monitoring as ops
+    from cadence.sources.tables import write_partitioned
+    from pyspark.sql import functions as F
+
+    runs = spark.read.parquet(f"{sf001}/runs.parquet").withColumn("run_day", F.to_date("scheduled_at"))
+    laid_out = write_partitioned(runs, str(tmp_path / "runs"), ["run_day"], ["run_id"])
+    text = plan_text(ops.hourly_status_board(laid_out, "2025-05-03 00:00:00"))
+    assert "PartitionFilters: [isnotnull(run_day" in text and "run_day#" in text
+
+
+def test_transitions_shuffle_the_events_once(spark, sf001):
+    df = runs.invalid_status_transitions(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    assert "ReusedExchange" in plan_text(df)
