@@ -70,5 +70,5 @@ def test_day_partitions_are_pruned(spark, sf001, tmp_path):
 
 def test_transitions_shuffle_the_events_once(spark, sf001):
     df = runs.invalid_status_transitions(spark, sf001)
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()
     assert "ReusedExchange" in plan_text(df)
