@@ -19,10 +19,19 @@ RUN_COLUMNS = ["run_id", "schedule_id", "task_name", "scheduled_at", "status", "
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
-    """One row per ``run_id``; hash-partitions on ``run_id`` for later joins on it."""
+    """One row per ``run_id``; hash-partitions on ``run_id`` for later joins on it.
+
+    Used where the result is joined on ``run_id`` next, so the join reuses
+    this shuffle. Where the rows are only returned, ``once`` is cheaper.
+    """
     return runs.dropDuplicates(["run_id"])
 
 
+def once(rows: DataFrame) -> DataFrame:
+    """Collapse identical copies with a hash aggregate over the projected columns."""
+    return rows.distinct()
+
+
 def latest_events(status_events: DataFrame) -> DataFrame:
     """Each run's latest status change: greatest ``(changed_at, seq)``.
 
@@ -90,9 +99,8 @@ def due_runs(
     """
     at = to_datetime(as_of)
     chosen = runs.filter((F.col("status") == "R") & _due_window(at, horizon, include_overdue))
-    return distinct_runs(chosen).select(
-        "run_id", "schedule_id", "task_name", "scheduled_at",
-        seconds_between(F.col("scheduled_at"), ts_lit(at)).alias("wait_seconds"),
+    return once(chosen.select("run_id", "schedule_id", "task_name", "scheduled_at")).withColumn(
+        "wait_seconds", seconds_between(F.col("scheduled_at"), ts_lit(at))
     )
 
 
@@ -154,13 +162,13 @@ def orphan_runs(runs: DataFrame, schedules: DataFrame) -> DataFrame:
     """Runs whose non-NULL ``schedule_id`` matches no rule; NULL is allowed."""
     referenced = runs.filter(F.col("schedule_id").isNotNull())
     missing = referenced.join(schedules.select("schedule_id"), "schedule_id", "left_anti")
-    return distinct_runs(missing).select("run_id", "schedule_id", "task_name", "scheduled_at", "status")
+    return once(missing.select("run_id", "schedule_id", "task_name", "scheduled_at", "status"))
 
 
 def label_status(runs: DataFrame) -> DataFrame:
     """Stored status with canonical code, label and colour (NULL for unknown codes)."""
     code = status_code(F.col("status"))
-    return distinct_runs(runs.select("run_id", "status")).select(
+    return once(runs.select("run_id", "status")).select(
         "run_id", "status", code.alias("code"),
         status_label(code).alias("label"), status_color(code).alias("color"),
     )
@@ -173,7 +181,7 @@ def lookup_by_key(df: DataFrame, key: str, value) -> DataFrame:
 
 def lookup_run(runs: DataFrame, run_id: int) -> DataFrame:
     """The run with ``run_id``, repeated copies collapsed."""
-    return lookup_by_key(runs, "run_id", run_id).dropDuplicates(["run_id"])
+    return once(lookup_by_key(runs, "run_id", run_id))
 
 
 # Allowed moves of the run lifecycle R -> I -> S, E or K; a finished run may rerun.

@@ -86,7 +86,7 @@ def search_runs(
     if _given(task_name):
         cond = cond & (F.col("task_name") == F.lit(task_name))
     found = runs.filter(cond).select("run_id", "schedule_id", "task_name", "scheduled_at", "status")
-    return limit_rows(found.dropDuplicates(["run_id"]), "run_id", limit)
+    return limit_rows(found.distinct(), "run_id", limit)
 
 
 def search_schedules(
@@ -133,7 +133,7 @@ def list_runs(
         cond = F.col("scheduled_at").between(ts_lit(start), ts_lit(end))
     if statuses:
         cond = cond & F.col("status").isin(list(statuses))
-    found = runs.filter(cond).select("run_id", "task_name", "scheduled_at", "status").dropDuplicates(["run_id"])
+    found = runs.filter(cond).select("run_id", "task_name", "scheduled_at", "status").distinct()
     order = [F.desc("scheduled_at"), F.desc("run_id")] if descending else [F.asc("scheduled_at"), F.asc("run_id")]
     return found.withColumn(
         "scheduled_text", F.date_format("scheduled_at", MINUTE_PATTERN)
