@@ -214,15 +214,23 @@ def materialize_runs(
     )
 
 
-def regenerate_runs(next_schedules: DataFrame, runs: DataFrame, applied: DataFrame, as_of) -> DataFrame:
+def regenerate_runs(next_schedules: DataFrame, runs: DataFrame, applied: DataFrame, as_of,
+                    keep_history: bool = False) -> DataFrame:
     """Next run table: drop every run of an applied name, regenerate it from its rule.
 
     Each applied name is expanded from the rule row carrying it with the
-    lowest ``schedule_id``; new run ids lie above every existing one.
+    lowest ``schedule_id``; new run ids lie above every existing one. With
+    ``keep_history`` runs that already left status 'R' are kept, and their
+    launch times are not planned again.
     """
     names = applied.select("task_name").distinct()
     start_id = ids.high_water_mark(runs, "run_id") + 1
-    kept = distinct_runs(runs).join(names, "task_name", "left_anti")
+    all_runs = distinct_runs(runs)
+    kept = all_runs.join(names, "task_name", "left_anti")
+    history = None
+    if keep_history:
+        history = all_runs.join(names, "task_name", "left_semi").filter(F.col("status") != "R")
+        kept = kept.unionByName(history)
     lowest = (
         next_schedules.join(names, "task_name", "left_semi")
         .groupBy("task_name")
@@ -230,7 +238,9 @@ def regenerate_runs(next_schedules: DataFrame, runs: DataFrame, applied: DataFra
         .select("_r.*")
     )
     fresh = materialize_runs(lowest, as_of, start_id=start_id)
-    return kept.select(*RUN_COLUMNS).unionByName(fresh)
+    if history is not None:
+        fresh = fresh.join(history.select("task_name", "scheduled_at"), ["task_name", "scheduled_at"], "left_anti")
+    return kept.select(*RUN_COLUMNS).unionByName(fresh.select(*RUN_COLUMNS))
 
 
 def schedule_change_log(before: DataFrame, after: DataFrame, as_of) -> DataFrame:

@@ -217,3 +217,20 @@ def test_ids_are_unique_and_above_existing(spark):
     new = spark.range(0, 1000).select((F.col("id") * 7919 % 100003).alias("order"))
     got = ids.assign_ids(new, existing, "k", "order").orderBy("order").collect()
     assert [r.k for r in got] == list(range(50, 1050))
+
+
+def test_register_can_keep_finished_runs(spark):
+    base = [
+        (1, "a", dt.date(2025, 1, 1), dt.date(2025, 1, 3), "09:00:00", "daily", None, None, None, "Y",
+         "ann", "ann", T(2024, 1, 1), T(2024, 1, 1)),
+    ]
+    runs = spark.createDataFrame([
+        (10, 1, "a", T(2025, 1, 1, 9), "S", T(2024, 1, 1), None),
+        (11, 1, "a", T(2025, 1, 2, 9), "R", T(2024, 1, 1), None),
+    ], schemas.RUNS)
+    reqs = [dict(taskname="a", start_date="2025-01-01", end_date="2025-01-03", start_time="09:00:00")]
+    validated = mt.schedule_requests(requests_frame(spark, [("/tasks", body(**r)) for r in reqs]))
+    nxt = mt.upsert_schedules(schedules_frame(spark, base), validated.filter("valid"), AS_OF)
+    out = mt.regenerate_runs(nxt, runs, validated.filter("valid"), AS_OF, keep_history=True).collect()
+    got = sorted((r.run_id, r.scheduled_at, r.status) for r in out)
+    assert got == [(10, T(2025, 1, 1, 9), "S"), (13, T(2025, 1, 2, 9), "R"), (14, T(2025, 1, 3, 9), "R")]
