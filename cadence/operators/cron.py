@@ -80,10 +80,13 @@ def audit_cron(cron_tasks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return out.filter(F.col("diagnostic").isNotNull())
 
 
-def _first_day(lo: Column, hi: Column, rule: Column) -> Column:
-    return F.try_element_at(
-        F.filter(F.sequence(lo, hi), lambda d: cronf.day_matches(d, rule)), F.lit(1)
-    )
+# First search tier for next firings, in days; most rules fire within it.
+FIRST_TIER_DAYS = 35
+
+
+def _first_day(lo: Column, first: int, last: int, rule: Column) -> Column:
+    days = F.sequence(F.date_add(lo, first), F.date_add(lo, last))
+    return F.try_element_at(F.filter(days, lambda d: cronf.day_matches(d, rule)), F.lit(1))
 
 
 def next_cron_launch(cron_tasks: DataFrame, as_of: str | dt.datetime) -> DataFrame:
@@ -103,10 +106,15 @@ def next_cron_launch(cron_tasks: DataFrame, as_of: str | dt.datetime) -> DataFra
         F.filter(rule["minute_of_day"], lambda m: m * 60 > F.lit(second_now)), F.lit(1)
     )
     fires_today = cronf.day_matches(today_lit, rule) & later_today.isNotNull()
-    near = _first_day(F.date_add(today_lit, 1), F.date_add(today_lit, 366), rule)
-    far = _first_day(F.date_add(today_lit, 367), F.date_add(today_lit, SEARCH_HORIZON_DAYS), rule)
+    # Tiers of five weeks, a year and the repeat horizon; coalesce stops at
+    # the first tier that finds a day.
+    later = F.coalesce(
+        _first_day(today_lit, 1, FIRST_TIER_DAYS, rule),
+        _first_day(today_lit, FIRST_TIER_DAYS + 1, 366, rule),
+        _first_day(today_lit, 367, SEARCH_HORIZON_DAYS, rule),
+    )
     first_minute = F.try_element_at(rule["minute_of_day"], F.lit(1))
-    day = F.when(fires_today, today_lit).otherwise(F.coalesce(near, far))
+    day = F.when(fires_today, today_lit).otherwise(later)
     minute = F.when(fires_today, later_today).otherwise(first_minute)
     launch = F.timestamp_seconds(
         F.unix_date(day).cast("bigint") * 86400 + minute.cast("bigint") * 60

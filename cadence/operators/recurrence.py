@@ -104,12 +104,36 @@ def launch_days(from_day=None, to_day=None) -> Column:
     return F.filter(days, _matches)
 
 
+# First search tier for next launches: any weekly rule, and most monthly
+# ones, launch within this many days.
+FIRST_TIER_DAYS = 35
+
+
+def _first_matching_day(lo: Column, end: Column) -> Column:
+    """First day in ``[lo, end]`` on which the typed rule launches, NULL if none.
+
+    The search runs in tiers (five weeks, one year, the repeat horizon);
+    ``coalesce`` stops at the first tier that finds a day, so most rules
+    never build more than a five-week array.
+    """
+
+    def tier(first: int, last: int) -> Column:
+        a = F.date_add(lo, first)
+        b = _clamp(end, F.date_add(lo, last), F.least)
+        days = F.when(a <= b, F.sequence(a, b))
+        return F.try_element_at(F.filter(days, _matches), F.lit(1))
+
+    return F.coalesce(
+        tier(0, FIRST_TIER_DAYS - 1), tier(FIRST_TIER_DAYS, 366), tier(367, SEARCH_HORIZON_DAYS)
+    )
+
+
 def next_schedule_launch(schedules: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """Each rule's earliest launch at or after ``as_of``; NULL when none is left.
 
     Computed per rule row with array functions, so no launch rows are
-    generated. The first year is searched first; only rules with nothing in
-    it look further, up to the point where every calendar pattern repeats.
+    generated. If the first launch day is today but its time has passed,
+    the search starts again from tomorrow.
     """
     at = to_datetime(as_of)
     today = at.date()
@@ -117,34 +141,15 @@ def next_schedule_launch(schedules: DataFrame, as_of: str | dt.datetime) -> Data
     typed = normalize_rules(schedules)
     start = _clamp(F.col("start_date"), date_lit(today), F.greatest)
     end = F.col("end_date")
-
-    def first_days(lo: Column, hi: Column) -> Column:
-        days = F.when(
-            F.col("time_valid") & lo.isNotNull() & hi.isNotNull() & (lo <= hi),
-            F.sequence(lo, hi),
-        )
-        return F.slice(F.filter(days, _matches), 1, 2)
-
-    end_near = _clamp(end, F.date_add(start, 366), F.least)
-    near = first_days(start, end_near)
-    end_far = _clamp(end, F.date_add(start, SEARCH_HORIZON_DAYS), F.least)
-    far = first_days(F.date_add(start, 367), end_far)
-    candidates = F.when(F.size(near) > 0, near).otherwise(far)
     sec = _launch_second()
-    first = F.try_element_at(candidates, F.lit(1))
-    second = F.try_element_at(candidates, F.lit(2))
-    # A launch on today's date counts only if its time has not passed yet.
+    usable = F.col("time_valid") & start.isNotNull() & end.isNotNull()
+    first = _first_matching_day(start, end)
     passed_today = (first == date_lit(today)) & (sec < F.lit(second_now))
-    day = F.when(passed_today, second).otherwise(first)
-    # With the first candidate dropped, a third one may be needed.
-    day = F.when(
-        passed_today & second.isNull() & (F.size(near) > 0),
-        F.try_element_at(first_days(F.date_add(end_near, 1), end_far), F.lit(1)),
-    ).otherwise(day)
+    day = F.when(passed_today, _first_matching_day(F.date_add(start, 1), end)).otherwise(first)
     return typed.select(
         "schedule_id",
         "task_name",
-        F.when(F.col("time_valid") & day.isNotNull(), at_second_of_day(day, sec)).alias("next_launch_at"),
+        F.when(usable & day.isNotNull(), at_second_of_day(day, sec)).alias("next_launch_at"),
     )
 
 

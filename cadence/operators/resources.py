@@ -91,14 +91,12 @@ def _top_k(samples: DataFrame, metric, k: int) -> DataFrame:
 def top_cpu_processes(process_samples: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` busiest processes by CPU per host and sample instant (NULL ranked as 0)."""
     cpu = F.coalesce(F.col("cpu_pct"), F.lit(0.0))
-    base = process_samples.select(
-        "host", "sampled_at", "pid", "name", cpu.alias("_cpu"),
-        command_text(F.col("cmdline"), F.col("name")).alias("command"),
-    )
+    base = process_samples.select("host", "sampled_at", "pid", "name", "cmdline", cpu.alias("_cpu"))
     top = _top_k(base, "_cpu", k)
+    # The command text is built for the kept rows only.
     return top.select(
         "host", "sampled_at", F.col("rank").cast("int").alias("rank"), "pid", "name",
-        F.round("_cpu", 1).alias("cpu_pct"), "command",
+        F.round("_cpu", 1).alias("cpu_pct"), command_text(F.col("cmdline"), F.col("name")).alias("command"),
     )
 
 

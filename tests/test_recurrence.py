@@ -125,3 +125,14 @@ def test_materialized_ids_are_consecutive_in_rule_then_time_order(spark):
     want = sorted((i, t) for i, rule in enumerate(rules, start=1) for t in models.calendar_launches(*rule))
     assert [g[0] for g in got] == list(range(100, 100 + len(want)))
     assert [(g[1], g[2]) for g in got] == want
+
+
+def test_next_launch_beyond_every_tier(spark):
+    rules = [
+        (D(2097, 1, 1), D(2110, 12, 31), "06:00:00", "monthly", "2", None, "29"),
+        (D(2025, 1, 1), D(2025, 12, 31), "06:00:00", "monthly", "3", None, "31"),
+        (D(2025, 1, 1), D(2025, 1, 31), "06:00:00", "monthly", "3", None, "31"),
+    ]
+    got = {r.schedule_id: r.next_launch_at for r in recurrence.next_schedule_launch(
+        rule_frame(spark, rules), "2025-01-10 07:00:00").collect()}
+    assert got == {1: dt.datetime(2104, 2, 29, 6), 2: dt.datetime(2025, 3, 31, 6), 3: None}
