@@ -139,3 +139,13 @@ def running_detail(executions: DataFrame) -> DataFrame:
     return executions.filter(F.col("state") == "running").select(
         "run_id", "task_name", "pid", "mem_pct", "cpu_pct"
     )
+
+
+def failure_rate(executions: DataFrame) -> DataFrame:
+    """Per task and start day: executions, failed or killed ones, and their share in percent."""
+    bad = F.col("state").isin("failed", "killed")
+    return executions.groupBy("task_name", F.to_date("started_at").alias("day")).agg(
+        F.count("*").alias("executions"),
+        F.count_if(bad).alias("failed"),
+        (F.count_if(bad) * 100.0 / F.count("*")).alias("failure_pct"),
+    )

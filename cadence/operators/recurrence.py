@@ -94,6 +94,22 @@ def expand_schedules(
     )
 
 
+def expand_daily(schedules: DataFrame, from_day=None, to_day=None) -> DataFrame:
+    """Launches of the daily rules (frequency 'daily' or NULL) only."""
+    daily = schedules.filter(F.col("frequency").isNull() | (F.col("frequency") == "daily"))
+    return expand_schedules(daily, from_day, to_day)
+
+
+def expand_weekly(schedules: DataFrame, from_day=None, to_day=None) -> DataFrame:
+    """Launches of the weekly rules only; a weekly rule without weekdays gives none."""
+    return expand_schedules(schedules.filter(F.col("frequency") == "weekly"), from_day, to_day)
+
+
+def expand_monthly(schedules: DataFrame, from_day=None, to_day=None) -> DataFrame:
+    """Launches of the monthly rules only; without days of the month, the 1st."""
+    return expand_schedules(schedules.filter(F.col("frequency") == "monthly"), from_day, to_day)
+
+
 def launch_days(from_day=None, to_day=None) -> Column:
     """Array of matching days of each typed rule (ascending), NULL when none can exist."""
     lo, hi = _bounds(from_day, to_day)

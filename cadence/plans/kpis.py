@@ -93,3 +93,16 @@ def running_executions(spark: SparkSession, root: str) -> DataFrame:
 RUNNING_EXECUTIONS_SQL = """
 SELECT run_id, task_name, pid, mem_pct, cpu_pct FROM executions WHERE state = 'running'
 """
+
+
+def execution_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of failed and killed executions per task and start day, for the error chart."""
+    return ex.failure_rate(table(spark, root, "executions"))
+
+
+EXECUTION_FAILURE_RATE_SQL = f"""
+SELECT task_name, CAST({utc('started_at')} AS DATE) AS day, count(*) AS executions,
+       count(*) FILTER (WHERE state IN ('failed', 'killed')) AS failed,
+       count(*) FILTER (WHERE state IN ('failed', 'killed')) * 100.0 / count(*) AS failure_pct
+FROM executions GROUP BY 1, 2
+"""

@@ -136,3 +136,10 @@ def test_next_launch_beyond_every_tier(spark):
     got = {r.schedule_id: r.next_launch_at for r in recurrence.next_schedule_launch(
         rule_frame(spark, rules), "2025-01-10 07:00:00").collect()}
     assert got == {1: dt.datetime(2104, 2, 29, 6), 2: dt.datetime(2025, 3, 31, 6), 3: None}
+
+
+def test_per_frequency_expansion_splits_the_whole(spark):
+    rules = _random_rules(21, 80)
+    df = rule_frame(spark, rules)
+    parts = sum(f(df).count() for f in (recurrence.expand_daily, recurrence.expand_weekly, recurrence.expand_monthly))
+    assert parts == recurrence.expand_schedules(df).count()

@@ -21,6 +21,7 @@ JOBS = [
     (kpis.department_counts, kpis.DEPARTMENT_COUNTS_SQL),
     (kpis.start_delay_by_task, kpis.START_DELAY_BY_TASK_SQL),
     (kpis.running_executions, kpis.RUNNING_EXECUTIONS_SQL),
+    (kpis.execution_failure_rate, kpis.EXECUTION_FAILURE_RATE_SQL),
     (recurrence.normalize_rules, recurrence.NORMALIZE_RULES_SQL),
     (recurrence.expand_schedules, recurrence.EXPAND_SCHEDULES_SQL),
     (recurrence.next_schedule_launch, recurrence.NEXT_SCHEDULE_LAUNCH_SQL),
