@@ -14,10 +14,14 @@ from cadence.sources.tables import write_table
 # Default forecast and reconciliation window: the week after the extract.
 WINDOW_FROM, WINDOW_TO = "2025-05-03", "2025-05-09"
 
-# DuckDB: the rule table typed as normalize_rules describes.
-NORMALIZED_RULES_SQL = r"""
+def normalized_rules_sql(source: str = "schedules") -> str:
+    """DuckDB: the rule relation ``source`` typed as normalize_rules describes."""
+    return NORMALIZED_RULES_TEMPLATE.replace("{source}", source)
+
+
+NORMALIZED_RULES_TEMPLATE = r"""
 WITH s AS (
-  SELECT *, string_split(start_time, ':') AS tp FROM schedules
+  SELECT *, string_split(start_time, ':') AS tp FROM {source}
 ), t AS (
   SELECT *,
     start_time IS NULL OR (
@@ -40,10 +44,13 @@ FROM t
 """
 
 
-def _launches_sql(lo: str, hi: str) -> str:
+NORMALIZED_RULES_SQL = normalized_rules_sql()
+
+
+def launches_sql(lo: str, hi: str, source: str = "schedules") -> str:
     """DuckDB: (schedule_id, task_name, launch_at) of every rule between two day expressions."""
     return f"""
-WITH n AS ({NORMALIZED_RULES_SQL}),
+WITH n AS ({normalized_rules_sql(source)}),
 d AS (
   SELECT n.*, CAST(g.d AS DATE) AS d
   FROM n, LATERAL (SELECT unnest(generate_series(CAST({lo} AS TIMESTAMP), CAST({hi} AS TIMESTAMP), INTERVAL 1 DAY)) AS d) g
@@ -72,7 +79,7 @@ def expand_schedules(spark: SparkSession, root: str, from_day=None, to_day=None)
     return recurrence.expand_schedules(table(spark, root, "schedules"), from_day, to_day)
 
 
-EXPAND_SCHEDULES_SQL = _launches_sql("start_date", "end_date")
+EXPAND_SCHEDULES_SQL = launches_sql("start_date", "end_date")
 
 
 def next_schedule_launch(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -81,7 +88,7 @@ def next_schedule_launch(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 
 NEXT_SCHEDULE_LAUNCH_SQL = f"""
-WITH l AS ({_launches_sql("greatest(start_date, DATE '2025-05-03')", "end_date")})
+WITH l AS ({launches_sql("greatest(start_date, DATE '2025-05-03')", "end_date")})
 SELECT s.schedule_id, s.task_name, min(l.launch_at) FILTER (WHERE l.launch_at >= TIMESTAMP '2025-05-03 00:00:00') AS next_launch_at
 FROM schedules s LEFT JOIN l USING (schedule_id)
 GROUP BY s.schedule_id, s.task_name
@@ -93,7 +100,7 @@ def forecast_calendar_load(spark: SparkSession, root: str, from_day=WINDOW_FROM,
     return recurrence.forecast_calendar_load(table(spark, root, "schedules"), from_day, to_day)
 
 
-_WINDOW_LAUNCHES_SQL = _launches_sql(
+_WINDOW_LAUNCHES_SQL = launches_sql(
     f"greatest(start_date, DATE '{WINDOW_FROM}')", f"least(end_date, DATE '{WINDOW_TO}')"
 )
 

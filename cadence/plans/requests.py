@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import maintenance as mt
 from cadence.plans.common import DEFAULT_AS_OF, table
+from cadence.plans.recurrence import launches_sql
 from cadence.schemas import REQUEST_FIELDS
 from cadence.session import new_output_dir
 from cadence.sources.requests import ingest_requests
@@ -149,6 +150,72 @@ def upsert_schedules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return write_table(upserted, out + "/schedules")
 
 
+_VALID_SCHEDULE_REQUESTS_SQL = f"SELECT * FROM ({SCHEDULE_ERRORS_SQL}) WHERE len(errors) = 0"
+
+# DuckDB: the next rule table after the valid '/tasks' requests, applied in arrival order.
+UPSERTED_SCHEDULES_SQL = f"""
+WITH v AS ({_VALID_SCHEDULE_REQUESTS_SQL}),
+p AS (
+  SELECT taskname,
+         arg_max({{'start_date': CAST(start_date AS DATE), 'end_date': CAST(end_date AS DATE),
+                  'start_time': start_time, 'frequency': frequency, 'months': specific_months,
+                  'weekdays': specific_weekdays, 'days_of_month': specific_days_of_month,
+                  'lastchanger': lastchanger}}, (received_at, request_id)) AS l,
+         arg_min({{'register': register, 'request_id': request_id}}, (received_at, request_id)) AS f
+  FROM v GROUP BY taskname
+),
+touched AS (
+  SELECT s.schedule_id, s.task_name,
+    CASE WHEN p.taskname IS NULL THEN s.start_date ELSE p.l.start_date END AS start_date,
+    CASE WHEN p.taskname IS NULL THEN s.end_date ELSE p.l.end_date END AS end_date,
+    CASE WHEN p.taskname IS NULL THEN s.start_time ELSE p.l.start_time END AS start_time,
+    CASE WHEN p.taskname IS NULL THEN s.frequency ELSE p.l.frequency END AS frequency,
+    CASE WHEN p.taskname IS NULL THEN s.months ELSE p.l.months END AS months,
+    CASE WHEN p.taskname IS NULL THEN s.weekdays ELSE p.l.weekdays END AS weekdays,
+    CASE WHEN p.taskname IS NULL THEN s.days_of_month ELSE p.l.days_of_month END AS days_of_month,
+    CASE WHEN p.taskname IS NULL THEN s.use_flag ELSE 'C' END AS use_flag,
+    s.created_by,
+    CASE WHEN p.taskname IS NULL THEN s.updated_by ELSE coalesce(p.l.lastchanger, s.created_by) END AS updated_by,
+    timezone('UTC', s.created_at) AS created_at,
+    CASE WHEN p.taskname IS NULL THEN timezone('UTC', s.updated_at) ELSE TIMESTAMP '2025-05-03 00:00:00' END AS updated_at
+  FROM schedules s LEFT JOIN p ON s.task_name = p.taskname
+),
+fresh AS (
+  SELECT (SELECT max(schedule_id) FROM schedules) + row_number() OVER (ORDER BY p.f.request_id) AS schedule_id,
+    p.taskname AS task_name, p.l.start_date, p.l.end_date, p.l.start_time, p.l.frequency, p.l.months,
+    p.l.weekdays, p.l.days_of_month, 'C' AS use_flag, p.f.register AS created_by,
+    coalesce(p.l.lastchanger, p.f.register) AS updated_by,
+    TIMESTAMP '2025-05-03 00:00:00' AS created_at, TIMESTAMP '2025-05-03 00:00:00' AS updated_at
+  FROM p WHERE p.taskname NOT IN (SELECT task_name FROM schedules)
+)
+SELECT * FROM touched UNION ALL SELECT * FROM fresh
+"""
+
+UPSERT_SCHEDULES_SQL = UPSERTED_SCHEDULES_SQL
+
+
+REGISTER_SCHEDULES_SQL = f"""
+WITH nx AS ({UPSERTED_SCHEDULES_SQL}),
+applied AS (SELECT DISTINCT taskname FROM ({_VALID_SCHEDULE_REQUESTS_SQL})),
+lowest AS (
+  SELECT * FROM nx WHERE task_name IN (SELECT taskname FROM applied)
+  QUALIFY row_number() OVER (PARTITION BY task_name ORDER BY schedule_id) = 1
+),
+l AS ({launches_sql("start_date", "end_date", "lowest")}),
+kept AS (
+  SELECT DISTINCT run_id, schedule_id, task_name, timezone('UTC', scheduled_at) AS scheduled_at, status,
+         timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at
+  FROM runs WHERE task_name NOT IN (SELECT taskname FROM applied)
+)
+SELECT * FROM kept
+UNION ALL
+SELECT (SELECT max(run_id) FROM runs) + row_number() OVER (ORDER BY schedule_id, launch_at) AS run_id,
+       schedule_id, task_name, launch_at AS scheduled_at, 'R' AS status,
+       TIMESTAMP '2025-05-03 00:00:00' AS created_at, TIMESTAMP '2025-05-03 00:00:00' AS updated_at
+FROM l
+"""
+
+
 def register_schedules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Whole registration: validate, upsert rules, delete and regenerate the runs of each name.
 
@@ -174,6 +241,38 @@ def schedule_change_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, log
     return rows
 
 
+SCHEDULE_CHANGE_LOG_SQL = f"""
+WITH a AS ({UPSERTED_SCHEDULES_SQL}), b AS (SELECT * FROM schedules),
+j AS (
+  SELECT coalesce(a.schedule_id, b.schedule_id) AS schedule_id, a.schedule_id IS NOT NULL AS in_a,
+         b.schedule_id IS NOT NULL AS in_b, a AS ra, b AS rb
+  FROM a FULL OUTER JOIN b ON a.schedule_id = b.schedule_id
+),
+c AS (
+  SELECT *, CASE WHEN in_a AND NOT in_b THEN 'C' WHEN in_b AND NOT in_a THEN 'D'
+    WHEN ra.task_name IS DISTINCT FROM rb.task_name OR ra.start_date IS DISTINCT FROM rb.start_date
+      OR ra.end_date IS DISTINCT FROM rb.end_date OR ra.start_time IS DISTINCT FROM rb.start_time
+      OR ra.frequency IS DISTINCT FROM rb.frequency OR ra.months IS DISTINCT FROM rb.months
+      OR ra.weekdays IS DISTINCT FROM rb.weekdays OR ra.days_of_month IS DISTINCT FROM rb.days_of_month
+      OR ra.use_flag IS DISTINCT FROM rb.use_flag THEN 'U' END AS change_type
+  FROM j
+)
+SELECT TIMESTAMP '2025-05-03 00:00:00' AS logged_at, schedule_id,
+  CASE WHEN in_a THEN ra.task_name ELSE rb.task_name END AS task_name,
+  CASE WHEN in_a THEN ra.start_date ELSE rb.start_date END AS start_date,
+  CASE WHEN in_a THEN ra.end_date ELSE rb.end_date END AS end_date,
+  CASE WHEN in_a THEN ra.start_time ELSE rb.start_time END AS start_time,
+  CASE WHEN in_a THEN ra.frequency ELSE rb.frequency END AS frequency,
+  CASE WHEN in_a THEN ra.months ELSE rb.months END AS months,
+  CASE WHEN in_a THEN ra.weekdays ELSE rb.weekdays END AS weekdays,
+  CASE WHEN in_a THEN ra.days_of_month ELSE rb.days_of_month END AS days_of_month,
+  CASE WHEN in_a THEN ra.use_flag ELSE rb.use_flag END AS use_flag,
+  change_type,
+  CASE WHEN in_a THEN ra.updated_by ELSE rb.updated_by END AS updated_by
+FROM c WHERE change_type IS NOT NULL
+"""
+
+
 def classify_requests(spark: SparkSession, root: str) -> DataFrame:
     """Valid calendar-rule requests split into new and already registered names."""
     validated = mt.schedule_requests(table(spark, root, "api_requests"))

@@ -33,6 +33,9 @@ JOBS = [
     (requests.validate_schedule_requests, requests.VALIDATE_SCHEDULE_REQUESTS_SQL),
     (requests.validate_cron_requests, requests.VALIDATE_CRON_REQUESTS_SQL),
     (requests.create_cron_tasks, requests.CREATE_CRON_TASKS_SQL),
+    (requests.upsert_schedules, requests.UPSERT_SCHEDULES_SQL),
+    (requests.register_schedules, requests.REGISTER_SCHEDULES_SQL),
+    (requests.schedule_change_log, requests.SCHEDULE_CHANGE_LOG_SQL),
     (requests.classify_requests, requests.CLASSIFY_REQUESTS_SQL),
     (requests.duplicate_schedule_names, requests.DUPLICATE_SCHEDULE_NAMES_SQL),
     (runs.apply_status_events, runs.APPLY_STATUS_EVENTS_SQL),
