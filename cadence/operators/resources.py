@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.numfmt import fixed, with_unit
+from cadence.functions.numfmt import with_unit
 from cadence.functions.text import command_text
 
 GIB = 1024.0 ** 3

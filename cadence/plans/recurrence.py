@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadence.operators import recurrence
 from cadence.operators.maintenance import materialize_runs as _materialize

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
-from cadence.functions.timefmt import COMPACT_PATTERN, SECOND_PATTERN, to_datetime
+from cadence.functions.timefmt import to_datetime, ts_lit
 from cadence.operators import runs as ops
 from cadence.operators import search
 from cadence.operators.worklists import due_jobs as _due_jobs, next_run_time as _next_run_time
 from cadence.plans.common import DEFAULT_AS_OF, canonical_sql, table, utc
 from cadence.session import new_output_dir
+from cadence.sources.files import path_exists
 from cadence.sources.sinks import export_csv, write_json_lines
 from cadence.sources.tables import write_partitioned, write_table
 
@@ -59,7 +61,7 @@ def dispatch_due_runs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, horiz
     at = to_datetime(as_of)
     ledger_path = f"{state}/dispatched/as_of={at.strftime('%Y%m%d%H%M%S')}"
     previous = None
-    if _exists(spark, ledger_path):
+    if path_exists(spark, ledger_path):
         previous = spark.read.parquet(ledger_path)
     dispatched = ops.dispatch_due_runs(
         runs, events, at, dt.timedelta(seconds=horizon_seconds), include_overdue, previous
@@ -82,18 +84,10 @@ WHERE {canonical_sql('coalesce(e.status, r.status)')} = 'R'
 
 
 def _stamp() -> str:
-    import uuid
-
+    """A folder name no other run uses."""
     return uuid.uuid4().hex
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def due_runs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, horizon_seconds: float = 5,
              include_overdue: bool = False) -> DataFrame:
     """Registered runs due within the look-ahead horizon."""
@@ -131,8 +125,7 @@ def export_runs_csv(spark: SparkSession, root: str, start="2025-05-02 00:00:00",
     runs = table(spark, root, "runs")
     base = target or new_output_dir(spark, "export_runs_csv")
     at = to_datetime(as_of)
-    chosen = ops.distinct_runs(runs.filter(F.col("scheduled_at").between(F.lit(start).cast("timestamp"),
-                                                                             F.lit(end).cast("timestamp"))))
+    chosen = ops.distinct_runs(runs.filter(F.col("scheduled_at").between(ts_lit(start), ts_lit(end))))
     export_csv(chosen, f"{base}/{at.strftime('%Y%m%d%H%M%S')}")
     write_table(ops.set_status(runs, chosen, "S", at), f"{base}/runs/{_stamp()}")
     return chosen

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.sources.files import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -29,15 +31,9 @@ def keyed_batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Every row any batch wrote, with its ``batch_id`` (empty before the first batch)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("int"))
     return spark.read.parquet(path)
 

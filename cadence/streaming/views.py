@@ -20,6 +20,7 @@ from cadence.functions.timefmt import to_datetime
 from cadence.operators import maintenance as mt
 from cadence.operators import monitoring, resources
 from cadence.operators import runs as ops
+from cadence.sources.files import child_names
 from cadence.sources.requests import parse_requests
 from cadence.streaming import sinks
 
@@ -222,12 +223,8 @@ def start_register_schedules(schedules: DataFrame, runs: DataFrame, requests_str
 
 
 def _previous_version(spark: SparkSession, state: str, batch_id: int) -> int | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{state}/runs")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = [int(st.getPath().getName()[2:]) for st in fs.listStatus(path) if st.getPath().getName().startswith("v=")]
+    """Latest run-table version written by a batch before ``batch_id``."""
+    done = [int(name[2:]) for name in child_names(spark, f"{state}/runs") if name.startswith("v=")]
     earlier = [v for v in done if v < batch_id]
     return max(earlier) if earlier else None
 
