@@ -145,32 +145,51 @@ def start_status_board(runs: DataFrame, events_stream: DataFrame, state: str, ch
                        radius: dt.timedelta = dt.timedelta(hours=12), trigger=None) -> StreamingQuery:
     """Merge streamed status changes into the run table and redraw the board per batch.
 
-    Per micro-batch: the runs' latest changes (kept in streaming state) are
-    appended to ``state/events``; the changed run rows to ``state/runs``
-    (the updated run table is ``runs`` overlaid with them, see
-    ``read_updated_runs``); and the board over the window around ``as_of``
-    is rebuilt into ``state/board``. Only runs inside the window are read
-    to redraw the board, so a batch costs the window, not the run table.
+    Per micro-batch, with the runs' latest changes kept in streaming state:
+
+    * the changed run rows go to ``state/runs`` (the updated run table is
+      ``runs`` overlaid with them, see ``read_updated_runs``);
+    * the latest changes of the runs inside the board's window are merged
+      into a snapshot ``state/window_events`` (previous snapshot plus this
+      batch), so a batch reads the window and the batch, never the whole
+      history of changes;
+    * the board is redrawn from the window's runs and that snapshot into
+      ``state/board``.
+
+    Every output is written under the batch's own folder, so a replayed
+    batch rewrites the same rows.
     """
     at = to_datetime(as_of)
     lo, hi = at - radius, at + radius
+    window_runs = monitoring.filter_between(runs, "scheduled_at", lo, hi)
 
     def write(latest: DataFrame, batch_id: int) -> None:
         spark = latest.sparkSession
-        sinks.write_batch(latest, f"{state}/events", batch_id)
         changed = ops.apply_status_events(runs.join(latest.select("run_id"), "run_id", "left_semi"), latest)
         sinks.write_batch(changed, f"{state}/runs", batch_id)
-        window_runs = monitoring.filter_between(runs, "scheduled_at", lo, hi)
-        events = sinks.batches(spark, f"{state}/events", CURRENT_SCHEMA).filter(
-            F.col(sinks.BATCH_COLUMN) <= batch_id
-        )
-        known = sinks.latest_by_key(events, ["run_id"], ["changed_at", "seq"])
+        in_window = latest.join(window_runs.select("run_id").distinct(), "run_id", "left_semi")
+        previous = _snapshot_before(spark, f"{state}/window_events", batch_id)
+        merged = in_window.withColumn(sinks.BATCH_COLUMN, F.lit(batch_id))
+        if previous is not None:
+            merged = merged.unionByName(previous.withColumn(sinks.BATCH_COLUMN, F.lit(-1)))
+        snapshot = sinks.latest_by_key(merged, ["run_id"], ["changed_at", "seq"])
+        sinks.write_batch(snapshot, f"{state}/window_events", batch_id)
+        known = spark.read.parquet(sinks.batch_path(f"{state}/window_events", batch_id))
         board = monitoring.hourly_status_board(ops.apply_status_events(window_runs, known), at, radius)
         sinks.write_batch(board, f"{state}/board", batch_id)
 
     return _start(current_status(events_stream), checkpoint, "update", write, trigger)
 
 
+def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The snapshot written by the latest batch before ``batch_id``, if any."""
+    done = [int(n.split("=", 1)[1]) for n in child_names(spark, path) if n.startswith(f"{sinks.BATCH_COLUMN}=")]
+    earlier = [b for b in done if b < batch_id]
+    if not earlier:
+        return None
+    return spark.read.parquet(sinks.batch_path(path, max(earlier)))
+
+
 def read_status_board(spark: SparkSession, state: str) -> DataFrame:
     """The board drawn by the latest batch, in hour and status order."""
     board = sinks.last_batch(spark, f"{state}/board", "hour STRING, status STRING, cnt BIGINT, total_cnt BIGINT")
