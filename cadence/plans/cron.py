@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.functions import cron as cronf
 from cadence.operators import cron
 from cadence.plans.common import DEFAULT_AS_OF, table
 
@@ -45,3 +46,142 @@ def search_cron_tasks(spark: SparkSession, root: str, name="report", requestor=N
 SEARCH_CRON_TASKS_SQL = """
 SELECT * FROM cron_tasks WHERE use_flag = 'Y' AND task_name LIKE '%report%' ORDER BY task_name
 """
+
+
+# DuckDB statement of the cron dialect, used to check the Spark jobs above.
+
+_ITEM = r"^(\*|([0-9]+)(-([0-9]+))?)(/([0-9]+))?$"
+
+
+def _field_sql(text: str, lo: int, hi: int) -> str:
+    """DuckDB: a field's text to ``{'ok': bool, 'vals': list}``."""
+    item = (
+        "lambda x: {"
+        f"'ok': regexp_full_match(x, '{_ITEM[1:-1]}')"
+        f" AND NOT (regexp_extract(x, '{_ITEM}', 2) <> '' AND regexp_extract(x, '{_ITEM}', 4) = ''"
+        f"          AND regexp_extract(x, '{_ITEM}', 6) <> '')"
+        f" AND coalesce(_a >= {lo} AND _b <= {hi} AND _a <= _b AND _s >= 1, false),"
+        f" 'vals': CASE WHEN regexp_full_match(x, '{_ITEM[1:-1]}') AND coalesce(_a >= {lo} AND _b <= {hi}"
+        f" AND _a <= _b AND _s >= 1, false) THEN range(_a, _b + 1, _s) END}}"
+    )
+    a = f"(CASE WHEN regexp_extract(x, '{_ITEM}', 1) = '*' THEN {lo} ELSE TRY_CAST(regexp_extract(x, '{_ITEM}', 2) AS INTEGER) END)"
+    b = (f"(CASE WHEN regexp_extract(x, '{_ITEM}', 1) = '*' THEN {hi} "
+         f"WHEN regexp_extract(x, '{_ITEM}', 4) <> '' THEN TRY_CAST(regexp_extract(x, '{_ITEM}', 4) AS INTEGER) "
+         f"ELSE {a} END)")
+    step = f"(CASE WHEN regexp_extract(x, '{_ITEM}', 6) <> '' THEN TRY_CAST(regexp_extract(x, '{_ITEM}', 6) AS INTEGER) ELSE 1 END)"
+    item = item.replace("_a", a).replace("_b", b).replace("_s", step)
+    return f"list_transform(string_split({text}, ','), {item})"
+
+
+def _names_sql(text: str, names: list[str], first: int) -> str:
+    for i, name in enumerate(names):
+        text = f"replace({text}, '{name}', '{first + i}')"
+    return text
+
+
+def _macro_sql(low: str) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in cronf.MACROS.items())
+    return f"CASE {low} {cases} ELSE {low} END"
+
+
+_FIELD_SPECS = [("minute", 0, 59, None, 0), ("hour", 0, 23, None, 0), ("dom", 1, 31, None, 0),
+                ("month", 1, 12, cronf.MONTH_NAMES, 1), ("dow", 0, 7, cronf.DAY_NAMES, 0)]
+
+
+def _parsed_sql(source: str) -> str:
+    texts = ", ".join(
+        f"{_names_sql(f'coalesce(fl[{i}], {chr(39)}{chr(39)})', names, first) if names else f'coalesce(fl[{i}], {chr(39)}{chr(39)})'} AS t_{name}"
+        for i, (name, _, _, names, first) in enumerate(_FIELD_SPECS, start=1)
+    )
+    items = ", ".join(f"{_field_sql(f't_{name}', lo, hi)} AS i_{name}" for name, lo, hi, _, _ in _FIELD_SPECS)
+    valid = " AND ".join(f"coalesce(list_bool_and(list_transform(i_{n}, lambda p: p.ok)), false)" for n, *_ in _FIELD_SPECS)
+    vals = ", ".join(
+        f"list_sort(list_distinct(flatten(list_transform(i_{n}, lambda p: coalesce(p.vals, []))))) AS v_{n}"
+        if n != "dow" else
+        "list_sort(list_distinct(list_transform(flatten(list_transform(i_dow, lambda p: coalesce(p.vals, []))), lambda d: d % 7))) AS v_dow"
+        for n, *_ in _FIELD_SPECS
+    )
+    return f"""
+WITH b AS (
+  SELECT *, row_number() OVER () AS _row, regexp_replace(cron, '^\\s+|\\s+$', '', 'g') AS trimmed FROM {source}
+), m AS (
+  SELECT *, regexp_split_to_array({_macro_sql('lower(trimmed)')}, '\\s+') AS fl FROM b
+), t AS (SELECT *, {texts} FROM m),
+i AS (SELECT *, {items} FROM t),
+v AS (SELECT *, len(fl) = 5 AND {valid} AS well_formed, {vals}, t_dom = '*' AS dom_star, t_dow = '*' AS dow_star FROM i)
+SELECT *,
+  CASE WHEN cron IS NULL OR trimmed = '' THEN 'missing'
+       WHEN NOT well_formed THEN 'malformed'
+       WHEN NOT dom_star AND dow_star AND NOT list_bool_or(list_transform(v_month, lambda mo:
+            list_bool_or(list_transform(v_dom, lambda d: d <= CASE WHEN mo = 2 THEN 29 WHEN mo IN (4, 6, 9, 11) THEN 30 ELSE 31 END))))
+         THEN 'never'
+       ELSE 'ok' END AS state,
+  flatten(list_transform(v_hour, lambda h: list_transform(v_minute, lambda mi: h * 60 + mi))) AS minute_of_day
+FROM v
+"""
+
+
+def _day_match_sql(d: str) -> str:
+    dom, dow = f"list_contains(v_dom, dayofmonth({d}))", f"list_contains(v_dow, dayofweek({d}))"
+    return (f"(list_contains(v_month, month({d})) AND CASE WHEN dom_star AND dow_star THEN true "
+            f"WHEN dom_star THEN {dow} WHEN dow_star THEN {dom} ELSE {dom} OR {dow} END)")
+
+
+def _fired_sql(source: str, start: str, end: str) -> str:
+    return f"""
+WITH p AS ({_parsed_sql(source)}),
+d AS (
+  SELECT p.*, CAST(g.d AS DATE) AS d FROM p,
+    LATERAL (SELECT unnest(generate_series(TIMESTAMP '{start[:10]}', TIMESTAMP '{end[:10]}', INTERVAL 1 DAY)) AS d) g
+  WHERE state = 'ok'
+), f AS (
+  SELECT d.*, CAST(d AS TIMESTAMP) + to_minutes(CAST(unnest(minute_of_day) AS BIGINT)) AS launch_at
+  FROM d WHERE {_day_match_sql('d')}
+)
+SELECT * FROM f WHERE launch_at > TIMESTAMP '{start}' AND launch_at <= TIMESTAMP '{end}'
+"""
+
+
+def _diagnostics_sql(source: str) -> str:
+    return f"""
+SELECT *, CASE state WHEN 'missing' THEN '{cronf.NO_RULE_TEXT}' WHEN 'malformed' THEN '{cronf.MALFORMED_PREFIX}' || cron
+                     WHEN 'never' THEN '{cronf.NEVER_PREFIX}' || cron END AS diagnostic
+FROM ({_parsed_sql(source)}) WHERE state <> 'ok'
+"""
+
+
+EXPAND_CRON_SQL = f"SELECT task_name, cron, launch_at FROM ({_fired_sql('cron_tasks', RANGE_START, RANGE_END)})"
+
+AUDIT_CRON_SQL = f"SELECT task_name, cron, diagnostic FROM ({_diagnostics_sql('cron_tasks')})"
+
+_ACTIVE = "(SELECT * FROM cron_tasks WHERE use_flag = 'Y')"
+
+LIST_CRON_LAUNCHES_SQL = f"""
+SELECT task_name, requestor, modifier, launch FROM (
+  SELECT task_name, requestor, modifier, strftime(launch_at, '%Y%m%d%H%M%S') AS launch
+  FROM ({_fired_sql(_ACTIVE, RANGE_START, RANGE_END)})
+  UNION ALL
+  SELECT task_name, requestor, modifier, diagnostic FROM ({_diagnostics_sql(_ACTIVE)})
+) ORDER BY task_name, launch
+"""
+
+FORECAST_CRON_LOAD_SQL = f"""
+SELECT date_trunc('hour', launch_at) AS hour, count(*) AS launches, count(DISTINCT task_name) AS tasks
+FROM ({_fired_sql(_ACTIVE, RANGE_START, RANGE_END)}) GROUP BY 1
+"""
+
+NEXT_CRON_LAUNCH_SQL = f"""
+WITH p AS ({_parsed_sql('cron_tasks')}),
+d AS (
+  SELECT p._row, p.minute_of_day, CAST(g.d AS DATE) AS d, p.v_dom, p.v_dow, p.v_month, p.dom_star, p.dow_star
+  FROM p, LATERAL (SELECT unnest(generate_series(TIMESTAMP '2025-05-03', TIMESTAMP '2025-05-03' + INTERVAL 3000 DAY,
+                                                 INTERVAL 1 DAY)) AS d) g
+  WHERE p.state = 'ok'
+), c AS (
+  SELECT _row, min(CAST(d AS TIMESTAMP) + to_minutes(CAST(list_filter(minute_of_day,
+           lambda mi: CAST(d AS TIMESTAMP) + to_minutes(CAST(mi AS BIGINT)) > TIMESTAMP '2025-05-03 00:00:00')[1] AS BIGINT))) AS next_launch_at
+  FROM d WHERE {_day_match_sql('d')}
+  GROUP BY _row
+)
+SELECT p.task_name, p.cron, c.next_launch_at FROM p LEFT JOIN c USING (_row)
+"""

@@ -29,6 +29,11 @@ JOBS = [
     (recurrence.reconcile_runs_with_rules, recurrence.RECONCILE_RUNS_WITH_RULES_SQL),
     (recurrence.materialize_runs, recurrence.MATERIALIZE_RUNS_SQL),
     (cron.search_cron_tasks, cron.SEARCH_CRON_TASKS_SQL),
+    (cron.expand_cron, cron.EXPAND_CRON_SQL),
+    (cron.audit_cron, cron.AUDIT_CRON_SQL),
+    (cron.list_cron_launches, cron.LIST_CRON_LAUNCHES_SQL),
+    (cron.next_cron_launch, cron.NEXT_CRON_LAUNCH_SQL),
+    (cron.forecast_cron_load, cron.FORECAST_CRON_LOAD_SQL),
     (requests.ingest_api_requests, requests.INGEST_API_REQUESTS_SQL),
     (requests.validate_schedule_requests, requests.VALIDATE_SCHEDULE_REQUESTS_SQL),
     (requests.validate_cron_requests, requests.VALIDATE_CRON_REQUESTS_SQL),
