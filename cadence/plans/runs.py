@@ -252,6 +252,13 @@ def export_runs_json(spark: SparkSession, root: str, run_id=None, task_name=None
     return rendered
 
 
+EXPORT_RUNS_JSON_SQL = f"""
+SELECT run_id, CAST(json_object('run_id', run_id, 'schedule_id', schedule_id, 'task_name', task_name,
+                                'scheduled_at', strftime(scheduled_at, '%Y-%m-%d %H:%M:%S'), 'status', status) AS VARCHAR) AS json
+FROM ({SEARCH_RUNS_SQL})
+"""
+
+
 def list_runs(spark: SparkSession, root: str, start=None, end=None, statuses=None, descending: bool = False) -> DataFrame:
     """Dashboard run listing in time order."""
     return search.list_runs(table(spark, root, "runs"), start, end, statuses, descending)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence import schemas
 from cadence.plans.common import DEFAULT_AS_OF, canonical_sql, table, utc
+from cadence.plans.requests import REGISTER_SCHEDULES_SQL
 from cadence.plans.runs import LATEST_EVENTS_SQL, RUNS_UTC_SQL
 from cadence.session import new_output_dir
 from cadence.streaming import views
@@ -120,3 +121,7 @@ m AS (
 SELECT strftime(h, '%Y-%m-%d %H') AS hour, status, cnt, CAST(sum(cnt) OVER (PARTITION BY h) AS BIGINT) AS total_cnt
 FROM c ORDER BY hour, status
 """
+
+# A table that lands as one file is one micro-batch, so the streamed registration then equals
+# the batch one exactly, new ids included (over several batches only the new ids may differ).
+STREAM_REGISTER_SCHEDULES_SQL = REGISTER_SCHEDULES_SQL

@@ -56,6 +56,7 @@ JOBS = [
     (runs.search_schedules, runs.SEARCH_SCHEDULES_SQL),
     (runs.lookup_run, runs.LOOKUP_RUN_SQL),
     (runs.list_runs, runs.LIST_RUNS_SQL),
+    (runs.export_runs_json, runs.EXPORT_RUNS_JSON_SQL),
     (runs.due_jobs, runs.DUE_JOBS_SQL),
     (runs.next_run_time, runs.NEXT_RUN_TIME_SQL),
     (resources.host_metrics_report, resources.HOST_METRICS_REPORT_SQL),
@@ -77,6 +78,7 @@ JOBS = [
     (streaming.stream_ready_runs, streaming.STREAM_READY_RUNS_SQL),
     (streaming.stream_host_metrics, resources.HOST_METRICS_REPORT_SQL),
     (streaming.stream_status_board, streaming.STREAM_STATUS_BOARD_SQL),
+    (streaming.stream_register_schedules, streaming.STREAM_REGISTER_SCHEDULES_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in JOBS]
