@@ -10,8 +10,19 @@ from cadence.sources.tables import load_table
 DEFAULT_AS_OF = "2025-05-03 00:00:00"
 
 
+def utc_session(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    The tables hold UTC instants that the jobs read as wall-clock times
+    (hours, days, time literals).
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` of the folder ``root``."""
+    """Table ``name`` of the folder ``root``, in a UTC session."""
+    utc_session(spark)
     return load_table(spark, root, name)
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence import schemas
-from cadence.plans.common import DEFAULT_AS_OF, canonical_sql, table, utc
+from cadence.plans.common import DEFAULT_AS_OF, canonical_sql, table, utc, utc_session
 from cadence.plans.requests import REGISTER_SCHEDULES_SQL
 from cadence.plans.runs import LATEST_EVENTS_SQL, RUNS_UTC_SQL
 from cadence.session import new_output_dir
@@ -23,6 +23,7 @@ from cadence.streaming import views
 
 
 def _source(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    utc_session(spark)
     return views.read_stream(spark, root, schemas.TABLES[name], f"{name}*.parquet", files_per_trigger)
 
 
