@@ -158,6 +158,24 @@ def overdue_runs(runs: DataFrame, status_events: DataFrame, as_of) -> DataFrame:
     )
 
 
+def task_overview(runs: DataFrame, as_of) -> DataFrame:
+    """Per task: runs, the last finished run (S, E or K) before ``as_of`` and the next planned one.
+
+    One aggregate over the distinct runs; ``max_by`` and ``min_by`` fold a
+    task with very many runs map-side.
+    """
+    at = ts_lit(as_of)
+    runs_once = once(runs.select("run_id", "task_name", "scheduled_at", canonical_status(F.col("status")).alias("status")))
+    done = F.col("status").isin("S", "E", "K") & (F.col("scheduled_at") < at)
+    planned = (F.col("status") == "R") & (F.col("scheduled_at") >= at)
+    return runs_once.groupBy("task_name").agg(
+        F.count("*").alias("runs"),
+        F.max(F.when(done, F.col("scheduled_at"))).alias("last_finished_at"),
+        F.max_by(F.when(done, F.col("status")), F.when(done, F.struct("scheduled_at", "run_id"))).alias("last_status"),
+        F.min(F.when(planned, F.col("scheduled_at"))).alias("next_planned_at"),
+    )
+
+
 def orphan_runs(runs: DataFrame, schedules: DataFrame) -> DataFrame:
     """Runs whose non-NULL ``schedule_id`` matches no rule; NULL is allowed."""
     referenced = runs.filter(F.col("schedule_id").isNotNull())

@@ -270,6 +270,23 @@ FROM runs ORDER BY scheduled_at, run_id
 """
 
 
+def task_overview(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per task: run count, last finished run and its outcome, next planned launch."""
+    return ops.task_overview(table(spark, root, "runs"), as_of)
+
+
+TASK_OVERVIEW_SQL = f"""
+WITH r AS (SELECT DISTINCT run_id, task_name, {utc('scheduled_at')} AS scheduled_at, {canonical_sql()} AS status FROM runs),
+f AS (SELECT *, status IN ('S', 'E', 'K') AND scheduled_at < TIMESTAMP '2025-05-03 00:00:00' AS done,
+             status = 'R' AND scheduled_at >= TIMESTAMP '2025-05-03 00:00:00' AS planned FROM r)
+SELECT task_name, count(*) AS runs,
+       max(scheduled_at) FILTER (WHERE done) AS last_finished_at,
+       arg_max(status, (scheduled_at, run_id)) FILTER (WHERE done) AS last_status,
+       min(scheduled_at) FILTER (WHERE planned) AS next_planned_at
+FROM f GROUP BY task_name
+"""
+
+
 def due_jobs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Jobs in the job store whose next launch time has come."""
     return _due_jobs(table(spark, root, "jobs"), as_of)

@@ -49,3 +49,18 @@ def read_runs_and_rules(spark: SparkSession, url: str, runs_table: str, runs_key
     lo, hi = bounds(rules_table, rules_key)
     rules = read_jdbc(spark, url, rules_table, rules_key, lo, hi + 1, num_partitions, properties)
     return runs, rules
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
+               properties: dict[str, str] | None = None, batch_size: int = 10000,
+               num_partitions: int | None = None) -> None:
+    """Write ``df`` into a database table in batched inserts, one connection per partition.
+
+    ``num_partitions`` caps the number of concurrent connections (the frame
+    is coalesced to it) so a large frame does not open more connections
+    than the database accepts.
+    """
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    out = df.coalesce(num_partitions) if num_partitions else df
+    out.write.jdbc(url, table, mode=mode, properties=props)

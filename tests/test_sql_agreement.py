@@ -52,6 +52,7 @@ JOBS = [
     (runs.orphan_runs, runs.ORPHAN_RUNS_SQL),
     (runs.invalid_status_transitions, runs.INVALID_STATUS_TRANSITIONS_SQL),
     (runs.label_status, runs.LABEL_STATUS_SQL),
+    (runs.task_overview, runs.TASK_OVERVIEW_SQL),
     (runs.search_runs, runs.SEARCH_RUNS_SQL),
     (runs.search_schedules, runs.SEARCH_SCHEDULES_SQL),
     (runs.lookup_run, runs.LOOKUP_RUN_SQL),
