@@ -126,23 +126,27 @@ def next_cron_launch(cron_tasks: DataFrame, as_of: str | dt.datetime) -> DataFra
     )
 
 
+def _matching_active(cron_tasks: DataFrame, name, requestor, modifier) -> DataFrame:
+    cond = F.col("use_flag") == "Y"
+    for column, pattern in (("task_name", name), ("requestor", requestor), ("modifier", modifier)):
+        if pattern:
+            cond = cond & F.coalesce(contains_pattern(F.col(column), pattern), F.lit(False))
+    return cron_tasks.filter(cond)
+
+
 def search_cron_tasks(
     cron_tasks: DataFrame,
     name: str | None = None,
     requestor: str | None = None,
     modifier: str | None = None,
 ) -> DataFrame:
-    """Active tasks (flag exactly 'Y') whose given fields contain the given patterns.
+    """Active tasks (flag exactly 'Y') whose given fields contain the given patterns, by name.
 
     Each pattern matches as SQL ``LIKE '%p%'``: case-sensitive, ``%`` and
     ``_`` stay wildcards, a backslash is an ordinary character and a NULL
     column never matches. Empty or absent patterns are skipped.
     """
-    cond = F.col("use_flag") == "Y"
-    for column, pattern in (("task_name", name), ("requestor", requestor), ("modifier", modifier)):
-        if pattern:
-            cond = cond & F.coalesce(contains_pattern(F.col(column), pattern), F.lit(False))
-    return cron_tasks.filter(cond)
+    return _matching_active(cron_tasks, name, requestor, modifier).orderBy("task_name")
 
 
 def _check_range(start, end) -> tuple[dt.datetime, dt.datetime] | None:
@@ -174,7 +178,7 @@ def list_cron_launches(
     window = _check_range(start, end)
     if not (name or requestor or modifier) and window is None:
         raise ValueError("give at least one pattern or a range")
-    found = search_cron_tasks(cron_tasks, name, requestor, modifier)
+    found = _matching_active(cron_tasks, name, requestor, modifier)
     cols = ("requestor", "modifier")
     if window is None:
         out = found.select("task_name", *cols, F.lit(None).cast("string").alias("launch"))

@@ -42,14 +42,14 @@ def parse_limit(limit) -> int | None:
 
 
 def limit_rows(df: DataFrame, key: str, limit="all") -> DataFrame:
-    """All rows, or the ``n`` rows with the smallest ``key``; ``n <= 0`` gives none.
+    """All rows, or the ``n`` rows with the smallest ``key``, in ``key`` order; ``n <= 0`` gives none.
 
     Sort-then-limit is planned as a per-partition top-n followed by one
     small merge, never a full sort.
     """
     n = parse_limit(limit)
     if n is None:
-        return df
+        return df.orderBy(key)
     if n <= 0:
         return df.limit(0)
     return df.orderBy(key).limit(n)

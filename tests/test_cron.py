@@ -133,9 +133,10 @@ def test_list_launches_search_and_range(spark):
 
 
 def test_search_patterns_keep_wildcards_and_backslash(spark):
-    df = tasks(spark, ["@daily"] * 3).withColumn("task_name", cron.F.element_at(
-        cron.F.array(cron.F.lit("a_b"), cron.F.lit("axb"), cron.F.lit("a\\b")),
-        (cron.F.monotonically_increasing_id() % 3 + 1).cast("int")))
-    names = sorted(r.task_name for r in cron.search_cron_tasks(df, name="a_b").collect())
-    assert "a_b" in names and "axb" in names
+    rows = [(name, "@daily", "", "alice", None, None, T(2024, 1, 1), T(2024, 1, 1), "Y")
+            for name in ("a_b", "axb", "a\\b", "ab")]
+    df = spark.createDataFrame(rows, schemas.CRON_TASKS)
+    assert [r.task_name for r in cron.search_cron_tasks(df, name="a_b").collect()] == ["a\\b", "a_b", "axb"]
     assert [r.task_name for r in cron.search_cron_tasks(df, name="a\\b").collect()] == ["a\\b"]
+    assert [r.task_name for r in cron.search_cron_tasks(df, requestor="ali").collect()] == ["a\\b", "a_b", "ab", "axb"]
+    assert cron.search_cron_tasks(df, modifier="x").count() == 0

@@ -92,3 +92,14 @@ def test_set_status_keeps_other_runs(spark):
     runs = sample_runs(spark)
     out = {r.run_id: r.status for r in ops.set_status(runs, runs.filter("run_id = 1"), "I", "2024-02-01 00:00:00").collect()}
     assert out == {1: "I", 2: "S"}
+
+
+def test_search_results_come_in_key_order(spark, sf0001):
+    for limit in ("all", "7", 0, -1):
+        got = [r.run_id for r in jobs.search_runs(spark, sf0001, start_day=None, end_day=None, limit=limit).collect()]
+        assert got == sorted(got)
+        assert len(got) == (7 if limit == "7" else 0 if limit in (0, -1) else len(set(got)))
+    with pytest.raises(ValueError):
+        jobs.search_runs(spark, sf0001, limit="some")
+    with pytest.raises(ValueError):
+        jobs.search_runs(spark, sf0001, start_day="2025-5-1")
