@@ -16,18 +16,29 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 4096
 
 
+def key_range(df: DataFrame, key: str) -> tuple[int, int] | None:
+    """(smallest, largest) value of an integer column; None for an empty frame."""
+    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if stats is None or stats["lo"] is None:
+        return None
+    return int(stats["lo"]), int(stats["hi"])
+
+
 def prefix_offsets(df: DataFrame, key: str, weight: str | None = None,
-                   buckets: int = DEFAULT_BUCKETS, name: str = "_offset") -> DataFrame:
+                   buckets: int = DEFAULT_BUCKETS, name: str = "_offset",
+                   bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``name``: the exclusive running sum of ``weight`` (1 if None) in ``key`` order.
 
     ``key`` must be an integer column; with unique keys the result is
     deterministic, so recomputing a lost partition gives the same ids.
+    ``bounds`` may give a range that covers every key (for example taken
+    from a cheaper source table); otherwise it is computed from ``df``.
     """
     w = F.col(weight) if weight else F.lit(1)
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if stats is None or stats["lo"] is None:
+    bounds = bounds or key_range(df, key)
+    if bounds is None:
         return df.withColumn(name, F.lit(0).cast("bigint"))
-    lo, hi = int(stats["lo"]), int(stats["hi"])
+    lo, hi = bounds
     width = max(1, -(-(hi - lo + 1) // buckets))
     with_bucket = df.withColumn("_bucket", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint"))
     totals = with_bucket.groupBy("_bucket").agg(F.sum(w).alias("_total"))

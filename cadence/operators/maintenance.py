@@ -204,7 +204,10 @@ def materialize_runs(
     now = ts_lit(as_of)
     launches = expand_schedules(schedules, from_day, to_day)
     counts = launches.groupBy("schedule_id").agg(F.count("*").alias("_n"))
-    offsets = ids.prefix_offsets(counts, "schedule_id", "_n").select("schedule_id", "_offset")
+    # The key range for the offset buckets comes from the rule ids alone, so
+    # the expansion is not run a second time just to find it.
+    bounds = ids.key_range(schedules, "schedule_id")
+    offsets = ids.prefix_offsets(counts, "schedule_id", "_n", bounds=bounds).select("schedule_id", "_offset")
     placed = launches.join(offsets, "schedule_id")
     position = F.row_number().over(Window.partitionBy("schedule_id").orderBy("launch_at"))
     return placed.select(
