@@ -1,4 +1,4 @@
-"""Plain-Python reference models used to check the Spark operators.
+"""Plain-Python brute-force models used to check the Spark operators.
 
 They follow the documented semantics directly and slowly: a cron rule is
 tested minute by minute, a calendar rule day by day.

@@ -66,7 +66,7 @@ def test_schedule_validation_codes_in_order(spark):
 
 
 def _apply_one_by_one(schedules, requests, as_of):
-    """Reference: apply valid requests in arrival order to a list of rule dicts."""
+    """Model: apply valid requests in arrival order to a list of rule dicts."""
     table = [dict(r) for r in schedules]
     next_id = max(r["schedule_id"] for r in table) + 1
     for req in requests:

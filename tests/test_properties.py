@@ -1,4 +1,4 @@
-"""Property tests: generated inputs against the reference models and invariants."""
+"""Property tests: generated inputs against the brute-force models and invariants."""
 
 from __future__ import annotations
 

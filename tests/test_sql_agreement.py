@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives exactly the rows its SQL states.
+"""Every job whose result is stated in SQL gives exactly the rows its SQL states.
 
 Run over the sf0.01 tables and over the small folder of odd rows (NULLs,
 repeated rows and repeated keys).
