@@ -38,13 +38,13 @@ def forecast_cron_load(spark: SparkSession, root: str, start=RANGE_START, end=RA
     return cron.forecast_cron_load(table(spark, root, "cron_tasks"), start, end)
 
 
-def search_cron_tasks(spark: SparkSession, root: str, name="report", requestor=None, modifier=None) -> DataFrame:
+def search_cron_tasks(spark: SparkSession, root: str, name=None, requestor=None, modifier=None) -> DataFrame:
     """Active cron tasks whose name, requestor or modifier contain the given text."""
     return cron.search_cron_tasks(table(spark, root, "cron_tasks"), name, requestor, modifier)
 
 
 SEARCH_CRON_TASKS_SQL = """
-SELECT * FROM cron_tasks WHERE use_flag = 'Y' AND task_name LIKE '%report%' ORDER BY task_name
+SELECT * FROM cron_tasks WHERE use_flag = 'Y' ORDER BY task_name
 """
 
 

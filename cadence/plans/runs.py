@@ -203,25 +203,20 @@ SELECT run_id, status, code,
 FROM c
 """
 
-# Default run search: April, first 1000 runs by id.
-SEARCH_START_DAY, SEARCH_END_DAY, SEARCH_LIMIT = "2025-04-01", "2025-04-30", "1000"
-
-
-def search_runs(spark: SparkSession, root: str, run_id=None, task_name=None, start_day=SEARCH_START_DAY,
-                end_day=SEARCH_END_DAY, limit=SEARCH_LIMIT) -> DataFrame:
-    """The run search endpoint as a job."""
+def search_runs(spark: SparkSession, root: str, run_id=None, task_name=None, start_day=None,
+                end_day=None, limit="all") -> DataFrame:
+    """The run search endpoint as a job; with no filters, every run in id order."""
     return search.search_runs(table(spark, root, "runs"), run_id, task_name, start_day, end_day, limit)
 
 
 SEARCH_RUNS_SQL = f"""
 SELECT DISTINCT run_id, schedule_id, task_name, {utc('scheduled_at')} AS scheduled_at, status FROM runs
-WHERE {utc('scheduled_at')} >= TIMESTAMP '2025-04-01 00:00:00' AND {utc('scheduled_at')} < TIMESTAMP '2025-05-01 00:00:00'
-ORDER BY run_id LIMIT 1000
+ORDER BY run_id
 """
 
 
 def search_schedules(spark: SparkSession, root: str, schedule_id=None, task_name=None,
-                     start_day="2025-03-01", end_day="2025-04-30", limit="all") -> DataFrame:
+                     start_day=None, end_day=None, limit="all") -> DataFrame:
     """The rule search endpoint as a job: filters on id, name and last change day."""
     return search.search_schedules(table(spark, root, "schedules"), schedule_id, task_name, start_day, end_day, limit)
 
@@ -229,21 +224,20 @@ def search_schedules(spark: SparkSession, root: str, schedule_id=None, task_name
 SEARCH_SCHEDULES_SQL = f"""
 SELECT schedule_id, task_name, start_date, end_date, start_time, frequency, months, weekdays, days_of_month,
        use_flag, created_by, updated_by, {utc('created_at')} AS created_at, {utc('updated_at')} AS updated_at
-FROM schedules
-WHERE {utc('updated_at')} >= TIMESTAMP '2025-03-01 00:00:00' AND {utc('updated_at')} < TIMESTAMP '2025-05-01 00:00:00'
+FROM schedules ORDER BY schedule_id
 """
 
 
-def lookup_run(spark: SparkSession, root: str, run_id: int = 1000) -> DataFrame:
+def lookup_run(spark: SparkSession, root: str, run_id: int = 1001) -> DataFrame:
     """One run by id, as the executor fetches it before running it."""
     return ops.lookup_run(table(spark, root, "runs"), run_id)
 
 
-LOOKUP_RUN_SQL = f"SELECT * FROM ({RUNS_UTC_SQL}) WHERE run_id = 1000"
+LOOKUP_RUN_SQL = f"SELECT * FROM ({RUNS_UTC_SQL}) WHERE run_id = 1001"
 
 
-def export_runs_json(spark: SparkSession, root: str, run_id=None, task_name=None, start_day=SEARCH_START_DAY,
-                     end_day=SEARCH_END_DAY, limit=SEARCH_LIMIT, target: str | None = None) -> DataFrame:
+def export_runs_json(spark: SparkSession, root: str, run_id=None, task_name=None, start_day=None,
+                     end_day=None, limit="all", target: str | None = None) -> DataFrame:
     """Search results as one JSON object per run, also written as JSON lines."""
     found = search.search_runs(table(spark, root, "runs"), run_id, task_name, start_day, end_day, limit)
     rendered = search.run_json(found)

@@ -8,12 +8,12 @@ from cadence.operators import worklists as wl
 from cadence.plans.common import DEFAULT_AS_OF, table, utc
 
 
-def work_item_list(spark: SparkSession, root: str, owner="all", category="development", state="all") -> DataFrame:
+def work_item_list(spark: SparkSession, root: str, owner="all", category="all", state="all") -> DataFrame:
     """Work items filtered by owner, category and state."""
     return wl.work_item_list(table(spark, root, "work_items"), owner, category, state)
 
 
-WORK_ITEM_LIST_SQL = "SELECT * FROM work_items WHERE category = 'development'"
+WORK_ITEM_LIST_SQL = "SELECT * FROM work_items"
 
 
 def open_item_calendar(spark: SparkSession, root: str, owner=None) -> DataFrame:
@@ -40,14 +40,14 @@ SELECT item_id, title, start_date, end_date, state FROM (
 """
 
 
-def notification_feed(spark: SparkSession, root: str, category="all", state="unread") -> DataFrame:
+def notification_feed(spark: SparkSession, root: str, category="all", state="all") -> DataFrame:
     """Alerts filtered by category and read state, newest first."""
     return wl.notification_feed(table(spark, root, "notifications"), category, state)
 
 
 NOTIFICATION_FEED_SQL = f"""
 SELECT notification_id, category, title, body, state, {utc('occurred_at')} AS occurred_at
-FROM notifications WHERE state = 'unread' ORDER BY occurred_at DESC, notification_id DESC
+FROM notifications ORDER BY occurred_at DESC, notification_id DESC
 """
 
 
