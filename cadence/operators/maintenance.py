@@ -218,16 +218,17 @@ def materialize_runs(
 
 
 def regenerate_runs(next_schedules: DataFrame, runs: DataFrame, applied: DataFrame, as_of,
-                    keep_history: bool = False) -> DataFrame:
+                    keep_history: bool = False, id_floor: int | None = None) -> DataFrame:
     """Next run table: drop every run of an applied name, regenerate it from its rule.
 
     Each applied name is expanded from the rule row carrying it with the
     lowest ``schedule_id``; new run ids lie above every existing one. With
     ``keep_history`` runs that already left status 'R' are kept, and their
-    launch times are not planned again.
+    launch times are not planned again. ``id_floor`` raises the lowest new
+    id above a value known to the caller (ids already handed out elsewhere).
     """
     names = applied.select("task_name").distinct()
-    start_id = ids.high_water_mark(runs, "run_id") + 1
+    start_id = max(ids.high_water_mark(runs, "run_id"), id_floor or 0) + 1
     all_runs = distinct_runs(runs)
     kept = all_runs.join(names, "task_name", "left_anti")
     history = None

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadence import schemas
 from cadence.functions.status import canonical_status
 from cadence.functions.timefmt import to_datetime
+from cadence.operators import ids
 from cadence.operators import maintenance as mt
 from cadence.operators import monitoring, resources
 from cadence.operators import runs as ops
@@ -209,48 +210,81 @@ def _version(path: str, batch_id: int) -> str:
     return f"{path}/v={batch_id}"
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n[2:]) for n in child_names(spark, path) if n.startswith("v="))
+
+
+def _previous_version(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Latest version under ``path`` written by a batch before ``batch_id``."""
+    earlier = [v for v in _versions(spark, path) if v < batch_id]
+    return max(earlier) if earlier else None
+
+
+def _logged(spark: SparkSession, path: str, schema, before: int) -> DataFrame:
+    """Rows logged under ``path`` by batches before ``before``, with their ``batch_id``."""
+    rows = sinks.batches(spark, path, schema)
+    return rows.filter(F.col(sinks.BATCH_COLUMN) < before)
+
+
+def registered_runs(spark: SparkSession, runs: DataFrame, state: str, before: int = 1 << 62) -> DataFrame:
+    """The run table after every batch before ``before``.
+
+    The starting runs lose every name any batch applied; each applied name
+    then has the runs regenerated by the last batch that applied it.
+    """
+    names = _logged(spark, f"{state}/applied_names", "task_name STRING", before)
+    added = _logged(spark, f"{state}/added_runs", schemas.RUNS, before)
+    last = names.groupBy("task_name").agg(F.max(sinks.BATCH_COLUMN).alias(sinks.BATCH_COLUMN))
+    current_added = added.join(last, ["task_name", sinks.BATCH_COLUMN], "left_semi").drop(sinks.BATCH_COLUMN)
+    kept = ops.distinct_runs(runs).join(names.select("task_name"), "task_name", "left_anti")
+    return kept.select(*RUNS_COLUMNS).unionByName(current_added.select(*RUNS_COLUMNS))
+
+
 def start_register_schedules(schedules: DataFrame, runs: DataFrame, requests_stream: DataFrame, state: str,
                              checkpoint: str, as_of, trigger=None) -> StreamingQuery:
     """Apply calendar-rule requests as they arrive, keeping rules and runs current.
 
-    Batch ``n`` reads version ``n - 1`` of the rule and run tables (the
-    starting tables for the first batch) and writes version ``n``, with the
-    quarantine of its invalid requests. A replayed batch rewrites the same
-    version from the same input, so each request is applied exactly once.
+    Batch ``n`` reads version ``n - 1`` of the rule table (the starting
+    table for the first batch) and writes version ``n``, with the
+    quarantine of its invalid requests. The run table is log-structured:
+    the batch logs the names it applied and the runs it regenerated for
+    them, so it reads and writes the runs of its own names only, never the
+    whole run table (see ``registered_runs``). Everything is written under
+    the batch's own folder, so a replayed batch rewrites the same rows and
+    each request is applied exactly once.
     """
+    start_max = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal start_max
         spark = batch.sparkSession
-        prev = _previous_version(spark, state, batch_id)
-        cur_s = schedules if prev is None else spark.read.schema(schemas.SCHEDULES).parquet(_version(f"{state}/schedules", prev))
-        cur_r = runs if prev is None else spark.read.schema(schemas.RUNS).parquet(_version(f"{state}/runs", prev))
+        prev = _previous_version(spark, f"{state}/schedules", batch_id)
+        cur_s = schedules if prev is None else spark.read.schema(schemas.SCHEDULES).parquet(
+            _version(f"{state}/schedules", prev))
         validated = mt.validate_schedule_requests(
             parse_requests(batch.filter(F.col("endpoint") == mt.SCHEDULE_ENDPOINT))
         )
-        checked_path = f"{state}/requests/{sinks.BATCH_COLUMN}={batch_id}"
+        checked_path = sinks.batch_path(f"{state}/requests", batch_id)
         validated.write.mode("overwrite").parquet(checked_path)
         checked = spark.read.parquet(checked_path)
-        mt.quarantine(checked).write.mode("overwrite").parquet(f"{state}/quarantine/{sinks.BATCH_COLUMN}={batch_id}")
+        mt.quarantine(checked).write.mode("overwrite").parquet(sinks.batch_path(f"{state}/quarantine", batch_id))
         valid = checked.filter("valid")
         upserted = mt.upsert_schedules(cur_s, valid, as_of)
         upserted.write.mode("overwrite").parquet(_version(f"{state}/schedules", batch_id))
         next_s = spark.read.schema(schemas.SCHEDULES).parquet(_version(f"{state}/schedules", batch_id))
-        next_r = mt.regenerate_runs(next_s, cur_r, valid.select("task_name"), as_of)
-        next_r.write.mode("overwrite").parquet(_version(f"{state}/runs", batch_id))
+        names = valid.select("task_name").distinct()
+        names.write.mode("overwrite").parquet(sinks.batch_path(f"{state}/applied_names", batch_id))
+        if start_max is None:
+            start_max = ids.high_water_mark(runs, "run_id")
+        earlier = _logged(spark, f"{state}/added_runs", schemas.RUNS, batch_id)
+        floor = max(start_max, ids.high_water_mark(earlier, "run_id"))
+        # Regenerate from an empty run table: only the ids' floor matters here.
+        fresh = mt.regenerate_runs(next_s, runs.limit(0), names, as_of, id_floor=floor)
+        fresh.write.mode("overwrite").parquet(sinks.batch_path(f"{state}/added_runs", batch_id))
 
     return _start(requests_stream, checkpoint, "append", write, trigger)
 
 
-def _previous_version(spark: SparkSession, state: str, batch_id: int) -> int | None:
-    """Latest run-table version written by a batch before ``batch_id``."""
-    done = [int(name[2:]) for name in child_names(spark, f"{state}/runs") if name.startswith("v=")]
-    earlier = [v for v in done if v < batch_id]
-    return max(earlier) if earlier else None
-
-
 def read_registered_runs(spark: SparkSession, state: str, runs: DataFrame) -> DataFrame:
-    """The latest run table written by the registration stream (the start table before any batch)."""
-    latest = _previous_version(spark, state, 1 << 62)
-    if latest is None:
-        return ops.distinct_runs(runs)
-    return spark.read.schema(schemas.RUNS).parquet(_version(f"{state}/runs", latest))
+    """The current run table kept by the registration stream."""
+    return registered_runs(spark, runs, state)

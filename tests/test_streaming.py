@@ -11,6 +11,7 @@ import datetime as dt
 import os
 import random
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,9 +39,12 @@ def _split(src_root: str, name: str, parts: int, shuffle: bool, seed: int = 1,
     pieces = [data.slice(i * step, step) for i in range(parts)]
     staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     paths = []
+    stamp = time.time() - 3600
     for i, piece in enumerate(pieces):
         path = f"{staging}/{name}-{i:03d}.parquet"
         pq.write_table(piece, path)
+        # Files are picked up in modification-time order: give each piece its own second.
+        os.utime(path, (stamp + i, stamp + i))
         paths.append(path)
     return folder, paths
 
