@@ -38,27 +38,13 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def expand_cron(
-    cron_tasks: DataFrame,
-    start: str | dt.datetime,
-    end: str | dt.datetime,
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """One row per task row and firing minute ``t`` with ``start < t <= end``.
-
-    Output: ``task_name, cron, launch_at`` plus ``keep`` columns. Unusable
-    rules give no rows; repeated task rows give repeated rows. Only the
-    matching days are exploded, then the firing minutes of a day.
-    """
-    lo, hi = to_datetime(start), to_datetime(end)
-    if hi < lo:
-        raise ValueError("end is before start")
+def _fire(parsed: DataFrame, lo: dt.datetime, hi: dt.datetime, keep: tuple[str, ...]) -> DataFrame:
+    """Firings in ``(lo, hi]`` of parsed task rows (column ``_rule``)."""
     rule = F.col("_rule")
     candidate_days = F.sequence(date_lit(lo.date()), date_lit(hi.date()))
     days = F.when(rule["state"] == cronf.OK, F.filter(candidate_days, lambda d: cronf.day_matches(d, rule)))
     by_day = (
-        _spread(_parsed(cron_tasks).select("task_name", "cron", *keep, "_rule"))
-        .withColumn("_day", F.explode_outer(days))
+        parsed.withColumn("_day", F.explode_outer(days))
         .filter(F.col("_day").isNotNull())
         .withColumn("_minute", F.explode_outer(rule["minute_of_day"]))
         .filter(F.col("_minute").isNotNull())
@@ -72,14 +58,42 @@ def expand_cron(
     return out.select("task_name", "cron", "launch_at", *keep)
 
 
-def audit_cron(cron_tasks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per task row whose rule is missing, malformed or never fires."""
-    parsed = _parsed(cron_tasks.select("task_name", "cron", *keep))
+def _diagnose(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Diagnostics of the unusable rules among parsed task rows."""
     only_bad = F.when(F.col("_rule.state") != cronf.OK, F.array(cronf.diagnostic(F.col("cron"), F.col("_rule"))))
     out = parsed.select("task_name", "cron", *keep, F.explode_outer(only_bad).alias("diagnostic"))
     return out.filter(F.col("diagnostic").isNotNull())
 
 
+def _check_order(start, end) -> tuple[dt.datetime, dt.datetime]:
+    lo, hi = to_datetime(start), to_datetime(end)
+    if hi < lo:
+        raise ValueError("end is before start")
+    return lo, hi
+
+
+def expand_cron(
+    cron_tasks: DataFrame,
+    start: str | dt.datetime,
+    end: str | dt.datetime,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """One row per task row and firing minute ``t`` with ``start < t <= end``.
+
+    Output: ``task_name, cron, launch_at`` plus ``keep`` columns. Unusable
+    rules give no rows; repeated task rows give repeated rows. Only the
+    matching days are exploded, then the firing minutes of a day.
+    """
+    lo, hi = _check_order(start, end)
+    parsed = _spread(_parsed(cron_tasks.select("task_name", "cron", *keep)))
+    return _fire(parsed, lo, hi, keep)
+
+
+def audit_cron(cron_tasks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per task row whose rule is missing, malformed or never fires."""
+    return _diagnose(_parsed(cron_tasks.select("task_name", "cron", *keep)), keep)
+
+
 # First search tier for next firings, in days; most rules fire within it.
 FIRST_TIER_DAYS = 35
 
@@ -184,12 +198,13 @@ def list_cron_launches(
         out = found.select("task_name", *cols, F.lit(None).cast("string").alias("launch"))
     else:
         lo, hi = window
-        fired = expand_cron(found, lo, hi, keep=cols).select(
+        # Both branches read the same spread of parsed rules, so the shuffle
+        # (and the parse before it) is computed once and reused.
+        parsed = _spread(_parsed(found.select("task_name", "cron", *cols)))
+        fired = _fire(parsed, lo, hi, cols).select(
             "task_name", *cols, F.date_format("launch_at", COMPACT_PATTERN).alias("launch")
         )
-        bad = audit_cron(found, keep=cols).select(
-            "task_name", *cols, F.col("diagnostic").alias("launch")
-        )
+        bad = _diagnose(parsed, cols).select("task_name", *cols, F.col("diagnostic").alias("launch"))
         out = fired.unionByName(bad)
     return out.orderBy("task_name", "launch")
 
