@@ -42,7 +42,7 @@ def test_top_k_is_cut_before_the_shuffle(spark, sf001):
 
 
 def test_search_limit_is_a_top_n_not_a_sort(spark, sf001):
-    text = plan_text(runs.search_runs(spark, sf001))
+    text = plan_text(runs.search_runs(spark, sf001, limit="10"))
     assert "TakeOrderedAndProject" in text
 
 
