@@ -74,3 +74,38 @@ def resolve_schedule_ids(requests: DataFrame, schedules: DataFrame) -> DataFrame
     """Each request with the distinct ``(schedule_id, task_name)`` pairs its name maps to."""
     pairs = schedules.select("schedule_id", "task_name").distinct()
     return requests.join(pairs, "task_name", "inner")
+
+
+def validate_records(df: DataFrame, required: Sequence[str] = (), max_lengths: dict[str, int] | None = None,
+                     name: str = "errors") -> DataFrame:
+    """Add ``name``: reasons a row cannot be stored, in a fixed order; empty when valid.
+
+    ``missing_<column>`` for each required column that is NULL or empty
+    text, then ``too_long_<column>`` for each text column over its limit
+    (in characters).
+    """
+    checks = []
+    for c in required:
+        col = F.col(c)
+        empty = (col.cast("string") == "") if dict(df.dtypes)[c] == "string" else F.lit(False)
+        checks.append(F.when(col.isNull() | empty, F.lit(f"missing_{c}")))
+    for c, n in (max_lengths or {}).items():
+        checks.append(F.when(F.length(F.col(c)) > n, F.lit(f"too_long_{c}")))
+    errors = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
+    return df.withColumn(name, errors)
+
+
+def apply_defaults(df: DataFrame, defaults: dict, empty_is_null: bool = True) -> DataFrame:
+    """Fill NULL (and, with ``empty_is_null``, empty text) in the named columns.
+
+    ``defaults`` maps a column to a literal or a ``Column`` (for example
+    another column of the same row).
+    """
+    filled = {}
+    types = dict(df.dtypes)
+    for c, value in defaults.items():
+        col = F.col(c)
+        if empty_is_null and types.get(c) == "string":
+            col = F.nullif(col, F.lit(""))
+        filled[c] = F.coalesce(col, value if hasattr(value, "_jc") else F.lit(value))
+    return df.withColumns(filled)

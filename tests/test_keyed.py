@@ -38,3 +38,21 @@ def test_unclaimed_and_resolved(spark):
     rules = spark.createDataFrame([(10, "a"), (10, "a"), (11, "a")], "schedule_id bigint, task_name string")
     got = sorted((r.request_id, r.schedule_id) for r in keyed.resolve_schedule_ids(reqs, rules).collect())
     assert got == [(1, 10), (1, 11)]
+
+
+def test_validate_records_lists_reasons_in_order(spark):
+    from cadence.operators.keyed import validate_records
+
+    df = spark.createDataFrame([("", None, "x" * 5), ("ok", "2024-01-01", "y")], "name string, day string, note string")
+    got = [r.errors for r in validate_records(df, ["name", "day"], {"note": 3}).orderBy("note").collect()]
+    assert got == [["missing_name", "missing_day", "too_long_note"], []]
+
+
+def test_apply_defaults_fills_null_and_empty(spark):
+    from pyspark.sql import functions as F
+
+    from cadence.operators.keyed import apply_defaults
+
+    df = spark.createDataFrame([("ann", None, ""), ("bob", "cy", "Y")], "requestor string, modifier string, flag string")
+    out = apply_defaults(df, {"modifier": F.col("requestor"), "flag": "Y"}).orderBy("requestor").collect()
+    assert [(r.modifier, r.flag) for r in out] == [("ann", "Y"), ("cy", "Y")]
