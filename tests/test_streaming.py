@@ -21,6 +21,7 @@ from cadence.operators import monitoring, resources
 from cadence.operators import runs as ops
 from cadence.plans import streaming
 from cadence.plans.common import DEFAULT_AS_OF, table
+from cadence.streaming import views
 from tests.compare import rows, same
 
 
@@ -114,6 +115,8 @@ def test_status_board_equals_board_over_merged_runs(spark, odd):
     merged = ops.apply_status_events(table(spark, odd, "runs"), table(spark, odd, "status_events"))
     want = monitoring.hourly_status_board(merged, DEFAULT_AS_OF)
     assert same(rows(got.collect()), rows(want.collect()), ordered=True)
+    updated = views.read_updated_runs(spark, table(spark, odd, "runs"), f"{state}/state")
+    assert same(rows(updated.collect()), rows(merged.collect()))
 
 
 @pytest.mark.parametrize("parts", [3])
