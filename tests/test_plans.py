@@ -38,7 +38,8 @@ def test_board_prunes_columns_and_pushes_the_time_filter(spark, sf001):
 
 def test_top_k_is_cut_before_the_shuffle(spark, sf001):
     text = plan_text(resources.top_cpu_processes(spark, sf001))
-    assert "WindowGroupLimit" in text
+    below = text.split("Exchange hashpartitioning(host", 1)[1]
+    assert "WindowGroupLimit" in below and text.count("WindowGroupLimit") == 2
 
 
 def test_search_limit_is_a_top_n_not_a_sort(spark, sf001):
