@@ -143,3 +143,14 @@ def test_register_stream_equals_batch_registration(spark, odd, parts):
     assert len(set(ids)) == len(ids)
     old = {r.run_id for r in runs.collect()}
     assert all(i > start_max for i in ids if i not in old)
+
+
+def test_bounded_state_option_still_drops_repeats(spark, odd):
+    folder, paths = _split(odd, "runs", 2, True)
+    _land(folder, paths)
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = views.read_stream(spark, folder, views.schemas.RUNS, "runs*.parquet", 1)
+    q = views.start_ready_runs(stream, f"{state}/sink", f"{state}/cp", late_limit="400 days")
+    q.awaitTermination()
+    got = rows(views.read_ready_runs(spark, f"{state}/sink").collect())
+    assert len({r[0] for r in got}) == len(got)
