@@ -44,7 +44,9 @@ def search_cron_tasks(spark: SparkSession, root: str, name=None, requestor=None,
 
 
 SEARCH_CRON_TASKS_SQL = """
-SELECT * FROM cron_tasks WHERE use_flag = 'Y' ORDER BY task_name
+SELECT task_name, cron, command, requestor, modifier, result, timezone('UTC', created_at) AS created_at,
+       timezone('UTC', updated_at) AS updated_at, use_flag
+FROM cron_tasks WHERE use_flag = 'Y' ORDER BY task_name
 """
 
 
