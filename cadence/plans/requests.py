@@ -215,19 +215,21 @@ FROM l
 """
 
 
-def register_schedules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def register_schedules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, keep_history: bool = False) -> DataFrame:
     """Whole registration: validate, upsert rules, delete and regenerate the runs of each name.
 
     The next rule table is written and read back before runs are generated
     from it; the next run table goes to its own new folder, so no path the
-    plan reads is ever overwritten.
+    plan reads is ever overwritten. With ``keep_history`` runs that already
+    left status 'R' survive and their launches are not planned again.
     """
     runs = table(spark, root, "runs")
     out = new_output_dir(spark, "register_schedules")
     upserted, valid = _upserted(spark, root, as_of, out)
     next_schedules = write_table(upserted, out + "/schedules")
     applied = valid.select("task_name")
-    return write_table(mt.regenerate_runs(next_schedules, runs, applied, as_of), out + "/runs")
+    next_runs = mt.regenerate_runs(next_schedules, runs, applied, as_of, keep_history=keep_history)
+    return write_table(next_runs, out + "/runs")
 
 
 def schedule_change_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, log_path: str | None = None) -> DataFrame:

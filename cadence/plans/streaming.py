@@ -32,10 +32,15 @@ def _folder(spark: SparkSession, job: str, state: str | None) -> str:
 
 
 def stream_hourly_status(spark: SparkSession, root: str, state: str | None = None,
-                         files_per_trigger: int | None = None) -> DataFrame:
-    """Live distinct-run counts per hour and status from a stream of run rows."""
+                         files_per_trigger: int | None = None, late_limit: str | None = None) -> DataFrame:
+    """Live distinct-run counts per hour and status from a stream of run rows.
+
+    ``late_limit`` (for example ``"2 days"``) bounds the de-duplication
+    state at the cost of dropping rows later than that; by default it is exact.
+    """
     folder = _folder(spark, "stream_hourly_status", state)
-    q = views.start_hourly_status(_source(spark, root, "runs", files_per_trigger), f"{folder}/sink", f"{folder}/checkpoint")
+    q = views.start_hourly_status(_source(spark, root, "runs", files_per_trigger), f"{folder}/sink",
+                                  f"{folder}/checkpoint", late_limit=late_limit)
     q.awaitTermination()
     return views.read_hourly_status(spark, f"{folder}/sink")
 
@@ -51,10 +56,11 @@ def stream_current_status(spark: SparkSession, root: str, state: str | None = No
 
 
 def stream_ready_runs(spark: SparkSession, root: str, state: str | None = None,
-                      files_per_trigger: int | None = None) -> DataFrame:
-    """Registered runs emitted once each to the launcher."""
+                      files_per_trigger: int | None = None, late_limit: str | None = None) -> DataFrame:
+    """Registered runs emitted once each to the launcher (``late_limit`` as for the hourly counts)."""
     folder = _folder(spark, "stream_ready_runs", state)
-    q = views.start_ready_runs(_source(spark, root, "runs", files_per_trigger), f"{folder}/sink", f"{folder}/checkpoint")
+    q = views.start_ready_runs(_source(spark, root, "runs", files_per_trigger), f"{folder}/sink",
+                               f"{folder}/checkpoint", late_limit=late_limit)
     q.awaitTermination()
     return views.read_ready_runs(spark, f"{folder}/sink")
 
