@@ -6,7 +6,8 @@ one interval of keys: all that start with the rule's key. URLs and rules are
 dealt into key ranges taken from a bounded sample of the URLs, a rule to each
 range that its interval touches. Each range is sorted and swept once with a
 stack of the nested rules that are active at the current key. A rule fits when
-the URL's path also starts with the rule's path, and the longest rule wins.
+the URL's path also starts with the rule's path; the longest rule wins, and of
+equally long ones that with the longer host.
 
 The host reaches from the first ``://`` to the next ``/``, ``?``, ``#`` or the
 end, with A-Z in lower case; the path from there to ``?``, ``#`` or the end. A
@@ -73,7 +74,7 @@ def _sweep(default: str):
                 best = (None, default)
                 for _, paths in stack:
                     for start, rule in paths.items():
-                        if path.startswith(start) and len(rule[0]) > len(best[0] or ""):
+                        if path.startswith(start) and len(rule[0]) >= len(best[0] or ""):
                             best = rule
                 out.append((page, host, path, *best))
             yield pa.RecordBatch.from_arrays(
