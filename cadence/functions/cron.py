@@ -45,8 +45,9 @@ NEVER_PREFIX = "Invalid Crontab: "
 
 
 def _replace_names(field: Column, names: list[str], first: int) -> Column:
+    """Numbers for names that stand alone; text such as ``sunmon`` or ``1jan`` stays and is malformed."""
     for i, name in enumerate(names):
-        field = F.regexp_replace(field, name, str(first + i))
+        field = F.regexp_replace(field, f"(?<![a-z0-9/]){name}(?![a-z0-9])", str(first + i))
     return field
 
 

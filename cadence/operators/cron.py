@@ -35,7 +35,8 @@ def _parsed(cron_tasks: DataFrame) -> DataFrame:
 
 def _spread(df: DataFrame) -> DataFrame:
     """Round-robin the small task table over every core before a large fan-out."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _fire(parsed: DataFrame, lo: dt.datetime, hi: dt.datetime, keep: tuple[str, ...]) -> DataFrame:

@@ -119,7 +119,7 @@ def status_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
     )
 
 
-def approx_daily_active_tasks(runs: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_daily_active_tasks(runs: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct task names per day among launched runs (I, S, E or K).
 
     A HyperLogLog sketch per day is merged across partitions, so no day's

@@ -37,7 +37,8 @@ def _spread(df: DataFrame) -> DataFrame:
     Round-robin keeps the spread even when one rule or name dominates; an
     explicit partition count is kept as is by adaptive execution.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _launch_second() -> Column:

@@ -132,16 +132,21 @@ def dispatch_due_runs(
     )
 
 
-def set_status(runs: DataFrame, changed: DataFrame, status: str, as_of) -> DataFrame:
-    """Next run table with the runs in ``changed`` (by ``run_id``) set to ``status`` at ``as_of``."""
-    marks = changed.select("run_id", F.lit(True).alias("_hit")).distinct()
+def set_status(runs: DataFrame, changed: DataFrame, status: str, as_of=None) -> DataFrame:
+    """Next run table with the runs in ``changed`` (by ``run_id``) set to ``status``.
+
+    They are updated at ``as_of``, or at their ``updated_at`` in ``changed``
+    when it is not given.
+    """
+    at = F.col("updated_at") if as_of is None else ts_lit(as_of)
+    marks = changed.groupBy("run_id").agg(F.min(at).alias("_at"), F.lit(True).alias("_hit"))
     joined = distinct_runs(runs).join(marks, "run_id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return joined.select(
         "run_id", "schedule_id", "task_name", "scheduled_at",
         F.when(hit, F.lit(status)).otherwise(F.col("status")).alias("status"),
         "created_at",
-        F.when(hit, ts_lit(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(hit, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 

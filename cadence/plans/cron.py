@@ -76,8 +76,9 @@ def _field_sql(text: str, lo: int, hi: int) -> str:
 
 
 def _names_sql(text: str, names: list[str], first: int) -> str:
-    for i, name in enumerate(names):
-        text = f"replace({text}, '{name}', '{first + i}')"
+    # Neighbouring names share the separator between them, so every other one is left for the second pass.
+    for i, name in [*enumerate(names)] * 2:
+        text = f"regexp_replace({text}, '(^|[^a-z0-9/]){name}($|[^a-z0-9])', '\\1{first + i}\\2', 'g')"
     return text
 
 

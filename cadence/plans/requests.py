@@ -277,7 +277,8 @@ FROM c WHERE change_type IS NOT NULL
 def classify_requests(spark: SparkSession, root: str) -> DataFrame:
     """Valid calendar-rule requests split into new and already registered names."""
     validated = mt.schedule_requests(table(spark, root, "api_requests"))
-    return mt.classify_requests(table(spark, root, "schedules"), validated.filter("valid"))
+    checked = _checked(validated, new_output_dir(spark, "classify_requests"))
+    return mt.classify_requests(table(spark, root, "schedules"), checked.filter("valid"))
 
 
 CLASSIFY_REQUESTS_SQL = f"""

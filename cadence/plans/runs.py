@@ -53,12 +53,13 @@ def dispatch_due_runs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, horiz
     """Scheduler poll: due runs marked running, with the next run table written.
 
     Dispatched ids are recorded under ``state_dir`` (a fresh folder when not
-    given); a rerun with the same folder and ``as_of`` dispatches nothing twice.
+    given); later polls with the same folder dispatch none of them again, and
+    their run tables keep all of them marked.
     """
     runs, events = table(spark, root, "runs"), table(spark, root, "status_events")
     state = state_dir or new_output_dir(spark, "dispatch_due_runs")
     at = to_datetime(as_of)
-    ledger_path = f"{state}/dispatched/as_of={at.strftime('%Y%m%d%H%M%S')}"
+    ledger_path = f"{state}/dispatched"
     previous = None
     if path_exists(spark, ledger_path):
         previous = spark.read.parquet(ledger_path)
@@ -66,8 +67,8 @@ def dispatch_due_runs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, horiz
         runs, events, at, dt.timedelta(seconds=horizon_seconds), include_overdue, previous
     )
     written = write_table(dispatched, f"{state}/batches/{_stamp()}")
-    written.select("run_id").write.mode("append").parquet(ledger_path)
-    write_table(ops.set_status(runs, written, "I", at), f"{state}/runs/{_stamp()}")
+    written.select("run_id", "updated_at").write.mode("append").parquet(ledger_path)
+    write_table(ops.set_status(runs, spark.read.parquet(ledger_path), "I"), f"{state}/runs/{_stamp()}")
     return written
 
 

@@ -1,7 +1,8 @@
 """Streaming jobs over a folder of tables.
 
-Each job streams its table's file from ``root`` (more files landing in the
-same folder under the same name pattern join the stream), processes what
+Each job streams its table from ``root``, stored as one file or as a folder of
+files (more files landing there, or beside it under the same name pattern, join
+the stream), processes what
 has arrived, and returns the resolved sink as a batch table. State and
 sinks live in a fresh folder under ``spark.checkpoint.dir`` unless
 ``state`` names one; running again with the same ``state`` resumes from
@@ -24,7 +25,7 @@ from cadence.streaming import views
 
 def _source(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     utc_session(spark)
-    return views.read_stream(spark, root, schemas.TABLES[name], f"{name}*.parquet", files_per_trigger)
+    return views.read_stream(spark, f"{root.rstrip('/')}/{name}*.parquet", schemas.TABLES[name], files_per_trigger)
 
 
 def _folder(spark: SparkSession, job: str, state: str | None) -> str:
@@ -32,15 +33,11 @@ def _folder(spark: SparkSession, job: str, state: str | None) -> str:
 
 
 def stream_hourly_status(spark: SparkSession, root: str, state: str | None = None,
-                         files_per_trigger: int | None = None, late_limit: str | None = None) -> DataFrame:
-    """Live distinct-run counts per hour and status from a stream of run rows.
-
-    ``late_limit`` (for example ``"2 days"``) bounds the de-duplication
-    state at the cost of dropping rows later than that; by default it is exact.
-    """
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Live distinct-run counts per hour and status from a stream of run rows."""
     folder = _folder(spark, "stream_hourly_status", state)
     q = views.start_hourly_status(_source(spark, root, "runs", files_per_trigger), f"{folder}/sink",
-                                  f"{folder}/checkpoint", late_limit=late_limit)
+                                  f"{folder}/checkpoint")
     q.awaitTermination()
     return views.read_hourly_status(spark, f"{folder}/sink")
 
@@ -56,11 +53,11 @@ def stream_current_status(spark: SparkSession, root: str, state: str | None = No
 
 
 def stream_ready_runs(spark: SparkSession, root: str, state: str | None = None,
-                      files_per_trigger: int | None = None, late_limit: str | None = None) -> DataFrame:
-    """Registered runs emitted once each to the launcher (``late_limit`` as for the hourly counts)."""
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Registered runs emitted once each to the launcher."""
     folder = _folder(spark, "stream_ready_runs", state)
     q = views.start_ready_runs(_source(spark, root, "runs", files_per_trigger), f"{folder}/sink",
-                               f"{folder}/checkpoint", late_limit=late_limit)
+                               f"{folder}/checkpoint")
     q.awaitTermination()
     return views.read_ready_runs(spark, f"{folder}/sink")
 

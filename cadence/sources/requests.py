@@ -16,6 +16,9 @@ from cadence.schemas import REQUEST_FIELDS
 
 BODY_SCHEMA = StructType([StructField(k, StringType(), True) for k in REQUEST_FIELDS])
 
+# From the end of one match to the next bare number: other text, and whole strings.
+BARE_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+
 # Quarantine reasons.
 NULL_BODY, EMPTY_BODY, NOT_AN_OBJECT = "null_body", "empty_body", "not_a_json_object"
 
@@ -24,22 +27,27 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
     """Every request with ``body_ok``, a ``reason`` when not, and the typed fields."""
     body = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
     is_object = F.coalesce(
-        F.json_object_keys(body).isNotNull() & body.endswith("}"), F.lit(False)
+        (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+        & F.json_object_keys(body).isNotNull() & F.try_parse_json(body).isNotNull(), F.lit(False)
     )
     reason = (
         F.when(F.col("body").isNull(), F.lit(NULL_BODY))
         .when(body == "", F.lit(EMPTY_BODY))
         .when(~is_object, F.lit(NOT_AN_OBJECT))
     )
-    # The body is parsed once into a struct column; the fields are then read
-    # from that column instead of parsing the text once per field.
+    # The body is parsed into struct columns; the fields are then read from them
+    # instead of parsing the text once per field. Quoted first, numbers keep
+    # their spelling; nested values come from the text as it is.
+    quoted = F.regexp_replace(body, BARE_NUMBER, '$1"$2"')
     parsed = api_requests.select(
         "request_id", "received_at", "endpoint", is_object.alias("body_ok"), reason.alias("reason"),
-        F.when(is_object, F.from_json(body, BODY_SCHEMA)).alias("_fields"),
+        F.when(is_object, F.from_json(body, BODY_SCHEMA)).alias("_plain"),
+        F.when(is_object, F.from_json(quoted, BODY_SCHEMA)).alias("_fields"),
     )
     return parsed.select(
         "request_id", "received_at", "endpoint", "body_ok", "reason",
-        *[F.col(f"_fields.{k}").alias(k) for k in REQUEST_FIELDS],
+        *[F.when(F.col(f"_plain.{k}").rlike(r"^[\[{]"), F.col(f"_plain.{k}")).otherwise(F.col(f"_fields.{k}")).alias(k)
+          for k in REQUEST_FIELDS],
     )
 
 

@@ -10,6 +10,8 @@ from cadence.functions.timefmt import SECOND_PATTERN
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line, timestamps as ``yyyy-MM-dd HH:mm:ss``, NULL as an empty field.
 
+    Blanks around values are kept, and quotes inside them are doubled.
+
     Fails, writing nothing, when ``path`` already exists.
     """
     (
@@ -17,6 +19,9 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("timestampFormat", SECOND_PATTERN)
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -28,12 +28,9 @@ from cadence.streaming import sinks
 RUNS_COLUMNS = ops.RUN_COLUMNS
 
 
-def read_stream(spark: SparkSession, source: str, schema, file_pattern: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of Parquet files landing in ``source``, read with a declared schema."""
+def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that match ``source`` or lie in folders that do, read with a declared schema."""
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -49,39 +46,21 @@ def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn, trigger: dict |
 HOURLY_SCHEMA = "hour TIMESTAMP, status STRING, cnt BIGINT"
 
 
-def _dedupe_runs(runs_stream: DataFrame, late_limit: str | None) -> DataFrame:
-    """One row per ``run_id`` over the whole stream.
-
-    Without ``late_limit`` the state keeps every run id, so nothing is ever
-    dropped or counted twice. With it (for example ``"2 days"``), repeats
-    are recognised only within that delay of the newest ``scheduled_at``
-    seen, and state older than the watermark is evicted; rows arriving
-    later than the limit are dropped, which bounds the state at the cost of
-    exactness.
-    """
-    if late_limit is None:
-        return runs_stream.dropDuplicates(["run_id"])
-    return runs_stream.withWatermark("scheduled_at", late_limit).dropDuplicatesWithinWatermark(["run_id"])
-
-
-def hourly_status(runs_stream: DataFrame, late_limit: str | None = None) -> DataFrame:
+def hourly_status(runs_stream: DataFrame) -> DataFrame:
     """Distinct runs per hour and canonical status, over a stream of run rows.
 
-    Repeats are dropped by ``run_id`` with state kept in the checkpoint, so
-    an extract delivered again in a later batch counts once; by default no
-    row is ever dropped as late (see ``_dedupe_runs``).
+    Repeats are dropped by ``run_id`` with every id kept in the checkpoint, so
+    an extract delivered again in a later batch counts once and no row is ever
+    dropped as late.
     """
-    once = _dedupe_runs(runs_stream, late_limit)
-    return once.groupBy(
+    return runs_stream.dropDuplicates(["run_id"]).groupBy(
         F.date_trunc("hour", "scheduled_at").alias("hour"), canonical_status(F.col("status")).alias("status")
     ).agg(F.count("*").alias("cnt"))
 
 
-def start_hourly_status(runs_stream: DataFrame, sink: str, checkpoint: str, trigger=None,
-                        late_limit: str | None = None) -> StreamingQuery:
+def start_hourly_status(runs_stream: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep the hourly counts in ``sink``; each batch writes the counts it changed."""
-    return _start(hourly_status(runs_stream, late_limit), checkpoint, "update", sinks.keyed_batch_writer(sink),
-                  trigger)
+    return _start(hourly_status(runs_stream), checkpoint, "update", sinks.keyed_batch_writer(sink), trigger)
 
 
 def read_hourly_status(spark: SparkSession, sink: str) -> DataFrame:
@@ -115,15 +94,14 @@ def read_current_status(spark: SparkSession, sink: str) -> DataFrame:
 READY_COLUMNS = ["run_id", "schedule_id", "task_name", "scheduled_at"]
 
 
-def ready_runs(runs_stream: DataFrame, late_limit: str | None = None) -> DataFrame:
-    """Runs stored as 'R', each ``run_id`` once across all batches and restarts (see ``_dedupe_runs``)."""
-    return _dedupe_runs(runs_stream.filter(F.col("status") == "R"), late_limit).select(*READY_COLUMNS)
+def ready_runs(runs_stream: DataFrame) -> DataFrame:
+    """Runs stored as 'R', each ``run_id`` once across all batches and restarts."""
+    return runs_stream.filter(F.col("status") == "R").dropDuplicates(["run_id"]).select(*READY_COLUMNS)
 
 
-def start_ready_runs(runs_stream: DataFrame, sink: str, checkpoint: str, trigger=None,
-                     late_limit: str | None = None) -> StreamingQuery:
+def start_ready_runs(runs_stream: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Append ready runs to a Parquet sink; the file sink's log makes each batch land once."""
-    writer = ready_runs(runs_stream, late_limit).writeStream.outputMode("append").format("parquet")
+    writer = ready_runs(runs_stream).writeStream.outputMode("append").format("parquet")
     writer = writer.option("checkpointLocation", checkpoint).option("path", sink)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 

@@ -22,15 +22,14 @@ LIMITS = [(0, 59), (0, 23), (1, 31), (1, 12), (0, 7)]
 
 
 def _field(text: str, lo: int, hi: int, names: list[str] | None, first: int):
-    if names:
-        for i, n in enumerate(names):
-            text = text.replace(n, str(first + i))
+    number = {n: first + i for i, n in enumerate(names or [])} | {str(i): i for i in range(100)} | {f"0{i}": i for i in range(10)}
     values = set()
     for item in text.split(","):
-        m = re.fullmatch(r"(\*|(\d+)(?:-(\d+))?)(?:/(\d+))?", item)
-        if not m:
+        span, slash, s = item.partition("/")
+        star, (a, dash, b) = span == "*", span.partition("-")
+        if (slash and not s.isdecimal()) or not star and (a not in number or (dash and b not in number)):
             return None
-        star, a, b, s = m.group(1) == "*", m.group(2), m.group(3), m.group(4)
+        a, b, s = (None, None, s or None) if star else (number[a], number[b] if dash else None, s or None)
         if a is not None and b is None and s is not None:
             return None
         a = lo if star else int(a)
@@ -61,7 +60,7 @@ def parse_cron(text):
         sets.append(v)
     sets[4] = {d % 7 for d in sets[4]}
     dom_star = parts[2] == "*"
-    dow_star = _replace(parts[4], DAYS) == "*"
+    dow_star = parts[4] == "*"
     fields = (*sets, dom_star, dow_star)
     if not dom_star and dow_star:
         longest = {2: 29, 4: 30, 6: 30, 9: 30, 11: 30}
@@ -70,12 +69,6 @@ def parse_cron(text):
     return "ok", fields
 
 
-def _replace(text, names):
-    for i, n in enumerate(names):
-        text = text.replace(n, str(i))
-    return text
-
-
 def day_fires(fields, day: dt.date) -> bool:
     minutes, hours, doms, months, dows, dom_star, dow_star = fields
     if day.month not in months:

@@ -140,3 +140,12 @@ def test_search_patterns_keep_wildcards_and_backslash(spark):
     assert [r.task_name for r in cron.search_cron_tasks(df, name="a\\b").collect()] == ["a\\b"]
     assert [r.task_name for r in cron.search_cron_tasks(df, requestor="ali").collect()] == ["a\\b", "a_b", "ab", "axb"]
     assert cron.search_cron_tasks(df, modifier="x").count() == 0
+
+
+def test_names_count_only_as_whole_words(spark):
+    bad = ["0 0 * * sunmon", "0 0 * * 0mon", "0 0 * 1jan *", "0 0 * jan1 *", "0 0 * */jan *"]
+    good = ["0 0 * * mon-fri", "0 0 * * SUN,sat", "0 0 1 jan-MAR/2 *"]
+    got = {r.task_name: r.diagnostic for r in cron.audit_cron(tasks(spark, bad + good)).collect() if r.diagnostic}
+    assert sorted(got) == [f"task_{i:03d}" for i in range(len(bad))]
+    assert all(text.startswith("Invalid Crontab Format") for text in got.values())
+    assert [models.parse_cron(e)[0] for e in bad + good] == ["malformed"] * 5 + ["ok"] * 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import csv
 import json
 import os
 
@@ -36,7 +37,7 @@ def test_csv_round_trip(spark, tmp_path):
     assert header[0] == "run_id,schedule_id,task_name,scheduled_at,status,created_at,updated_at"
     body = sorted(x for x in lines if not x.startswith("run_id"))
     assert body == [
-        '1,10,"a, \\"quoted\\"",2024-01-01 09:00:00,R,,',
+        '1,10,"a, ""quoted""",2024-01-01 09:00:00,R,,',
         "2,,작업,2024-01-02 09:00:00,S,2023-12-01 00:00:00,2024-01-02 09:05:00",
     ]
     with pytest.raises(Exception):
@@ -73,6 +74,17 @@ def test_dispatch_twice_hands_out_nothing_twice(spark, sf0001, tmp_path):
     first = jobs.dispatch_due_runs(spark, sf0001, **kw).count()
     assert first > 0
     assert jobs.dispatch_due_runs(spark, sf0001, **kw).count() == 0
+    newest = max(os.scandir(f"{state}/runs"), key=lambda d: d.stat().st_mtime_ns).path
+    marked = spark.read.parquet(newest).filter("status = 'I' AND updated_at = TIMESTAMP '2025-05-03 00:00:00'")
+    assert marked.count() >= first
+
+
+def test_csv_readers_get_blanks_quotes_and_commas_back(spark, tmp_path):
+    values = ["  a  ", 'say "x"', "a,b", '"', "\\"]
+    export_csv(spark.createDataFrame([(v, i) for i, v in enumerate(values)], "name string, n int").coalesce(1), str(tmp_path / "out"))
+    (part,) = [e.path for e in os.scandir(tmp_path / "out") if e.name.endswith(".csv")]
+    with open(part, encoding="utf-8", newline="") as file:
+        assert [r["name"] for r in csv.DictReader(file)] == values
 
 
 def test_export_runs_csv_marks_exported_runs_done(spark, sf0001, tmp_path):

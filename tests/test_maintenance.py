@@ -234,3 +234,13 @@ def test_register_can_keep_finished_runs(spark):
     out = mt.regenerate_runs(nxt, runs, validated.filter("valid"), AS_OF, keep_history=True).collect()
     got = sorted((r.run_id, r.scheduled_at, r.status) for r in out)
     assert got == [(10, T(2025, 1, 1, 9), "S"), (13, T(2025, 1, 2, 9), "R"), (14, T(2025, 1, 3, 9), "R")]
+
+
+def test_bodies_must_be_one_strict_object_and_numbers_keep_their_spelling(spark):
+    bad = ['{"taskname":"a"}}', '{"taskname":"a"} {"taskname":"b"}', "{'taskname':'a'}", '{"taskname":"a\tb"}']
+    good = ['{"taskname": 1.50, "frequency": -1e3, "register": "7 \\" 8.0", "start_time": {"h": 1.5}, "use_yn": false}']
+    typed, quarantined = ingest_requests(requests_frame(spark, [("/tasks", b) for b in bad + good]))
+    assert {r.reason for r in quarantined.collect()} == {"not_a_json_object"} and quarantined.count() == len(bad)
+    (row,) = typed.collect()
+    assert (row.taskname, row.frequency, row.register, row.start_time, row.use_yn) == (
+        "1.50", "-1e3", '7 " 8.0', '{"h":1.5}', "false")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import shutil
 import tempfile
 import time
 
@@ -106,7 +107,7 @@ def test_host_metrics_late_samples_never_win(spark, odd):
 def test_status_board_equals_board_over_merged_runs(spark, odd):
     folder, paths = _split(odd, "status_events", 4, True)
     # The run table stays a plain table next to the streamed changes.
-    os.link(f"{odd}/runs.parquet", f"{folder}/runs.parquet")
+    shutil.copyfile(f"{odd}/runs.parquet", f"{folder}/runs.parquet")
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _land(folder, paths[:2])
     streaming.stream_status_board(spark, folder, state=state, files_per_trigger=1)
@@ -123,7 +124,7 @@ def test_status_board_equals_board_over_merged_runs(spark, odd):
 def test_register_stream_equals_batch_registration(spark, odd, parts):
     folder, paths = _split(odd, "api_requests", parts, shuffle=False, sort_by=["received_at", "request_id"])
     for t in ("schedules", "runs"):
-        os.link(f"{odd}/{t}.parquet", f"{folder}/{t}.parquet")
+        shutil.copyfile(f"{odd}/{t}.parquet", f"{folder}/{t}.parquet")
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _land(folder, paths[:1])
     streaming.stream_register_schedules(spark, folder, state=state, files_per_trigger=1)
@@ -145,12 +146,16 @@ def test_register_stream_equals_batch_registration(spark, odd, parts):
     assert all(i > start_max for i in ids if i not in old)
 
 
-def test_bounded_state_option_still_drops_repeats(spark, odd):
-    folder, paths = _split(odd, "runs", 2, True)
-    _land(folder, paths)
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stream = views.read_stream(spark, folder, views.schemas.RUNS, "runs*.parquet", 1)
-    q = views.start_ready_runs(stream, f"{state}/sink", f"{state}/cp", late_limit="400 days")
-    q.awaitTermination()
-    got = rows(views.read_ready_runs(spark, f"{state}/sink").collect())
-    assert len({r[0] for r in got}) == len(got)
+@pytest.mark.parametrize("job, name", [
+    (streaming.stream_hourly_status, "runs"), (streaming.stream_ready_runs, "runs"),
+    (streaming.stream_current_status, "status_events"), (streaming.stream_host_metrics, "host_samples"),
+    (streaming.stream_status_board, "status_events"), (streaming.stream_register_schedules, "api_requests"),
+])
+def test_table_stored_as_a_folder_equals_one_file(spark, odd, job, name):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for other in ("runs", "schedules"):
+        if other != name:
+            shutil.copyfile(f"{odd}/{other}.parquet", f"{folder}/{other}.parquet")
+    table(spark, odd, name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    got, want = rows(job(spark, folder).collect()), rows(job(spark, odd).collect())
+    assert got and same(got, want)
