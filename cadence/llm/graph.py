@@ -15,11 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two BIGINT columns; repeated links, links of a node with
     itself and nulls are allowed, and nodes without any other link are left
-    out. Each round joins every node to its first neighbour in an order that
-    changes from round to round and contracts the graph to the nodes joined
-    to, so that paths and stars alike shrink by a constant share. Neighbours
-    are only ever reduced to a minimum, never gathered, so a node may have any
-    number of them.
+    out. Each round joins every node to its first neighbour in some order and
+    contracts the graph to the nodes joined to. An order serves two rounds, in
+    which any star vanishes; new orders make paths shrink by a constant share.
+    The first order is that of the ids, as most links lead to a smallest id.
+    Neighbours are only ever reduced to a minimum, never gathered, so a node
+    may have any number of them.
     """
     a, b = links.columns
     edges = written(
@@ -29,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        mask = F.lit(random.Random(len(steps)).getrandbits(62))
+        turn = len(steps) // 2
+        mask = F.lit(random.Random(turn).getrandbits(62) if turn else 0)
         both = edges.union(edges.select("b", "a"))
         first = written(
             both.groupBy("a").agg(F.min(F.col("b").bitwiseXOR(mask)).alias("m"))
