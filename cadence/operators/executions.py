@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.timefmt import seconds_between, to_datetime, ts_lit
@@ -149,3 +149,41 @@ def failure_rate(executions: DataFrame) -> DataFrame:
         F.count_if(bad).alias("failed"),
         (F.count_if(bad) * 100.0 / F.count("*")).alias("failure_pct"),
     )
+
+
+def hourly_concurrency(executions: DataFrame, as_of) -> DataFrame:
+    """Peak and average number of executions running at once, per clock hour.
+
+    Every start adds one and every end takes one away. Changes are summed per
+    instant, then per hour; the number still open from earlier hours is a
+    running total over one row per clock hour. Hours in which nothing starts or
+    ends are filled in from that total, so long executions are never copied to
+    every hour they span.
+    """
+    at = ts_lit(to_datetime(as_of))
+    end = F.least(F.coalesce("ended_at", F.when(F.col("state") == "running", at)), at)
+    runs = executions.select("started_at", F.when(F.col("ended_at").isNotNull() | (F.col("state") == "running"), end).alias("end"))
+    changes = runs.where("end > started_at").select(F.inline(F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("start")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("start")))))
+    instants = changes.groupBy("at").agg(F.sum("change").alias("change"), F.sum("start").alias("started"))
+    instants = instants.withColumn("hour", F.date_trunc("hour", "at"))
+    micros = F.unix_micros("at") - F.unix_micros("hour")
+    so_far = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    hours = instants.withColumn("level", F.sum("change").over(so_far)).groupBy("hour").agg(
+        F.sum("started").alias("started"), F.sum("change").alias("change"), F.max("level").alias("highest"),
+        F.min("at").alias("first"), F.sum(F.col("change") * (F.lit(3_600_000_000) - micros)).alias("micros"))
+    calendar = Window.orderBy("hour")  # one row per clock hour, however many executions there are
+    hours = hours.select(
+        "*", F.coalesce(F.sum("change").over(calendar.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("open"),
+        F.lead("hour").over(calendar).alias("next"))
+    own = hours.select(
+        "hour", "started",
+        F.greatest(F.col("open") + F.col("highest"), F.when(F.col("first") > F.col("hour"), F.col("open"))).alias("peak_running"),
+        (F.col("open") + F.col("micros") / F.lit(3_600_000_000)).alias("avg_running"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    level = F.col("open") + F.col("change")
+    between = hours.where((level > 0) & (F.col("next") > F.col("hour") + hour)).select(
+        F.explode(F.sequence(F.col("hour") + hour, F.col("next") - hour, hour)).alias("hour"),
+        F.lit(0).cast("bigint").alias("started"), level.alias("peak_running"), level.cast("double").alias("avg_running"))
+    return own.where("peak_running > 0").union(between)

@@ -153,3 +153,36 @@ def search_processes(process_samples: DataFrame, needle: str = "py") -> DataFram
     joined = F.array_join(F.col("cmdline"), " ")
     found = process_samples.filter((F.size("cmdline") > 0) & joined.contains(needle))
     return found.select("host", "sampled_at", "pid", "name", joined.alias("command"))
+
+
+def _traffic_within(counter: str) -> list:
+    """Aggregates of one host and day: traffic between its samples, and its first and last reading."""
+    reading, before = F.col(counter), F.last(counter, ignorenulls=True).over(
+        Window.partitionBy("host", "day").orderBy("sampled_at").rowsBetween(Window.unboundedPreceding, -1))
+    return [_traffic(before, reading).alias(f"{counter}_added"),
+            F.when(reading.isNotNull(), F.col("sampled_at")).alias(f"{counter}_at")]
+
+
+def _traffic(before, reading):
+    """What a counter grew by between two readings; after a restart it counts from zero."""
+    return F.when(reading >= before, reading - before).when(reading < before, reading)
+
+
+def daily_network_traffic(samples: DataFrame) -> DataFrame:
+    """Bytes received and sent per host and day, from counters that restart at every boot.
+
+    Readings are compared inside each day first, and only the first and last
+    reading of a day are compared across days, so a host with very many
+    samples is spread over its days.
+    """
+    counters = {"net_recv": "received_bytes", "net_sent": "sent_bytes"}
+    rows = samples.select("host", "sampled_at", *counters).distinct().withColumn("day", F.to_date("sampled_at"))
+    rows = rows.select("*", *(c for name in counters for c in _traffic_within(name)))
+    days = rows.groupBy("host", "day").agg(*(a for c in counters for a in (
+        F.sum(f"{c}_added").alias(f"{c}_added"),
+        F.min_by(c, f"{c}_at").alias(f"{c}_first"), F.max_by(c, f"{c}_at").alias(f"{c}_last"))))
+    earlier = Window.partitionBy("host").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("host", "day", *(
+        (F.coalesce(f"{c}_added", F.lit(0))
+         + F.coalesce(_traffic(F.last(f"{c}_last", ignorenulls=True).over(earlier), F.col(f"{c}_first")), F.lit(0))
+         ).cast("bigint").alias(name) for c, name in counters.items()))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.status import canonical_status, status_code, status_color, status_label
+from cadence.functions.status import LABELS, canonical_status, status_code, status_color, status_label
 from cadence.functions.timefmt import seconds_between, to_datetime, ts_lit
 
 RUN_COLUMNS = ["run_id", "schedule_id", "task_name", "scheduled_at", "status", "created_at", "updated_at"]
@@ -256,3 +256,19 @@ def invalid_status_transitions(status_events: DataFrame) -> DataFrame:
     return joined.select(
         "run_id", "seq", "changed_at", from_status.alias("from_status"), F.col("status").alias("to_status")
     ).filter(~_allowed(F.col("from_status"), F.col("to_status")))
+
+
+def reconcile_with_executions(runs: DataFrame, status_events: DataFrame, executions: DataFrame) -> DataFrame:
+    """Runs whose current status and execution record disagree, with the kind of problem."""
+    planned = current_status(runs, status_events).select(
+        "run_id", F.col("task_name").alias("_task"), F.col("current").alias("run_status"), F.lit(True).alias("_run"))
+    codes = F.create_map(*[F.lit(x) for code, label in LABELS.items() for x in (label, code)])
+    executed = executions.select(
+        "run_id", "task_name", F.try_element_at(codes, F.col("state")).alias("execution_status"), F.lit(True).alias("_execution"))
+    problem = (
+        F.when(F.col("_run").isNull(), "no_run")
+        .when(F.col("_execution").isNull(), F.when(~F.col("run_status").eqNullSafe("R"), "no_execution"))
+        .when(F.coalesce(F.col("run_status") != F.col("execution_status"), F.lit(True)), "status_differs"))
+    return planned.join(executed, "run_id", "full").select(
+        "run_id", F.coalesce("_task", "task_name").alias("task_name"), "run_status", "execution_status",
+        problem.alias("problem")).where("problem is not null")

@@ -21,6 +21,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "duration_quantiles": kpis.duration_quantiles,
     "running_executions": kpis.running_executions,
     "execution_failure_rate": kpis.execution_failure_rate,
+    "hourly_concurrency": kpis.hourly_concurrency,
     "normalize_rules": recurrence.normalize_rules,
     "expand_schedules": recurrence.expand_schedules,
     "next_schedule_launch": recurrence.next_schedule_launch,
@@ -52,6 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "invalid_status_transitions": runs.invalid_status_transitions,
     "label_status": runs.label_status,
     "task_overview": runs.task_overview,
+    "reconcile_runs_with_executions": runs.reconcile_runs_with_executions,
     "search_runs": runs.search_runs,
     "search_schedules": runs.search_schedules,
     "lookup_run": runs.lookup_run,
@@ -67,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "disk_utilization": resources.disk_utilization,
     "process_commands": resources.process_commands,
     "host_cpu_hourly": resources.host_cpu_hourly,
+    "daily_network_traffic": resources.daily_network_traffic,
     "search_processes": resources.search_processes,
     "work_item_list": worklists.work_item_list,
     "open_item_calendar": worklists.open_item_calendar,

@@ -106,3 +106,29 @@ SELECT task_name, CAST({utc('started_at')} AS DATE) AS day, count(*) AS executio
        count(*) FILTER (WHERE state IN ('failed', 'killed')) * 100.0 / count(*) AS failure_pct
 FROM executions GROUP BY 1, 2
 """
+
+
+def hourly_concurrency(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Executions running at the same time, per hour: peak and average."""
+    return ex.hourly_concurrency(table(spark, root, "executions"), as_of)
+
+
+HOURLY_CONCURRENCY_SQL = f"""
+WITH e AS (
+  SELECT {utc('started_at')} AS s, least(TIMESTAMP '2025-05-03 00:00:00', CASE
+           WHEN ended_at IS NOT NULL THEN {utc('ended_at')}
+           WHEN state = 'running' THEN TIMESTAMP '2025-05-03 00:00:00' END) AS t
+  FROM executions WHERE ended_at IS NOT NULL OR state = 'running'
+),
+h AS (
+  SELECT s, t, unnest(generate_series(date_trunc('hour', s), date_trunc('hour', t - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour
+  FROM e WHERE t > s
+),
+inside AS (SELECT hour, s, greatest(s, hour) AS a, least(t, hour + INTERVAL 1 HOUR) AS b FROM h),
+moves AS (SELECT hour, a AS moment, 1 AS n FROM inside UNION ALL SELECT hour, b, -1 FROM inside),
+levels AS (SELECT hour, sum(n) OVER (PARTITION BY hour ORDER BY moment) AS level FROM moves),
+peaks AS (SELECT hour, max(level) AS peak FROM levels GROUP BY 1)
+SELECT hour, count(*) FILTER (WHERE s >= hour) AS started, CAST(any_value(peak) AS BIGINT) AS peak_running,
+       sum(epoch_us(b) - epoch_us(a)) / 3600e6 AS avg_running
+FROM inside JOIN peaks USING (hour) GROUP BY 1
+"""

@@ -152,3 +152,23 @@ SELECT host, timezone('UTC', sampled_at) AS sampled_at, pid, name, array_to_stri
 FROM process_samples
 WHERE len(cmdline) > 0 AND contains(array_to_string(cmdline, ' '), 'py')
 """
+
+
+def daily_network_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Network traffic of every host per day."""
+    return rs.daily_network_traffic(table(spark, root, "host_samples"))
+
+
+DAILY_NETWORK_TRAFFIC_SQL = """
+WITH s AS (SELECT DISTINCT host, timezone('UTC', sampled_at) AS moment, net_recv, net_sent FROM host_samples),
+counters AS (
+  SELECT host, moment, 'r' AS kind, net_recv AS v FROM s WHERE net_recv IS NOT NULL
+  UNION ALL SELECT host, moment, 's', net_sent FROM s WHERE net_sent IS NOT NULL
+),
+steps AS (SELECT *, lag(v) OVER (PARTITION BY host, kind ORDER BY moment) AS p FROM counters),
+added AS (SELECT host, CAST(moment AS DATE) AS day, kind, CASE WHEN v >= p THEN v - p WHEN v < p THEN v ELSE 0 END AS n FROM steps),
+days AS (SELECT DISTINCT host, CAST(moment AS DATE) AS day FROM s)
+SELECT d.host, d.day, CAST(coalesce(sum(n) FILTER (WHERE kind = 'r'), 0) AS BIGINT) AS received_bytes,
+       CAST(coalesce(sum(n) FILTER (WHERE kind = 's'), 0) AS BIGINT) AS sent_bytes
+FROM days d LEFT JOIN added a ON a.host = d.host AND a.day = d.day GROUP BY 1, 2
+"""

@@ -299,3 +299,25 @@ def next_run_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 NEXT_RUN_TIME_SQL = "SELECT min(next_run_epoch) AS next_run_epoch, count(next_run_epoch) AS jobs FROM jobs"
+
+
+def reconcile_runs_with_executions(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose status and execution record disagree."""
+    return ops.reconcile_with_executions(*(table(spark, root, t) for t in ("runs", "status_events", "executions")))
+
+
+RECONCILE_RUNS_WITH_EXECUTIONS_SQL = f"""
+WITH base AS ({RUNS_UTC_SQL}), e AS ({LATEST_EVENTS_SQL}),
+r AS (SELECT base.run_id, base.task_name, coalesce(e.status, base.status) AS status FROM base LEFT JOIN e USING (run_id)),
+p AS (SELECT run_id, task_name, {canonical_sql()} AS code FROM r),
+x AS (SELECT run_id, task_name, CASE state WHEN 'waiting' THEN 'R' WHEN 'running' THEN 'I' WHEN 'done' THEN 'S'
+        WHEN 'failed' THEN 'E' WHEN 'killed' THEN 'K' END AS code FROM executions)
+SELECT run_id, task_name, NULL AS run_status, code AS execution_status, 'no_run' AS problem
+FROM x WHERE run_id NOT IN (SELECT run_id FROM p)
+UNION ALL
+SELECT run_id, task_name, code, NULL, 'no_execution'
+FROM p WHERE code <> 'R' AND run_id NOT IN (SELECT run_id FROM x)
+UNION ALL
+SELECT p.run_id, p.task_name, p.code, x.code, 'status_differs'
+FROM p JOIN x USING (run_id) WHERE p.code IS DISTINCT FROM x.code OR p.code IS NULL
+"""

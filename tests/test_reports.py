@@ -7,7 +7,7 @@ import datetime as dt
 from cadence import schemas
 from cadence.functions.timefmt import format_times, parse_times
 from cadence.operators import executions as ex
-from cadence.operators import resources, worklists
+from cadence.operators import resources, runs, worklists
 
 T = dt.datetime
 GIB = 1024 ** 3
@@ -101,3 +101,33 @@ def test_time_text_round_trip(spark):
     assert parse_times(df, {"t": "yyyy-MM-dd HH:mm:ss"}, drop_invalid=True).count() == 1
     text = format_times(parsed.dropna(), {"t": "yyyyMMddHHmmss"})
     assert [r.t for r in text.collect()] == ["20240102030405"]
+
+
+def test_hourly_concurrency_fills_quiet_hours(spark):
+    day = T(2025, 5, 1)
+    spans = [  # minutes from midnight; the second starts as the first ends
+        ("done", 0, 60), ("done", 60, 90), ("done", 75, 250), ("running", 400, None), ("waiting", 10, None), ("done", 50, 50)]
+    rows = [(i, "t", state, "u", "d", day + dt.timedelta(minutes=a), None if b is None else day + dt.timedelta(minutes=b), i, 1.0, 1.0)
+            for i, (state, a, b) in enumerate(spans)]
+    got = ex.hourly_concurrency(spark.createDataFrame(rows, schemas.EXECUTIONS), "2025-05-01 07:00:00").collect()
+    assert sorted((r.hour.hour, r.started, r.peak_running, round(r.avg_running * 60)) for r in got) == [
+        (0, 1, 1, 60), (1, 2, 2, 75), (2, 0, 1, 60), (3, 0, 1, 60), (4, 0, 1, 10), (6, 1, 1, 20)]
+
+
+def test_daily_traffic_over_restarts_gaps_and_days(spark):
+    readings = [(1, 0, 100, None), (1, 5, 150, 7), (1, 9, 30, None), (3, 0, 50, 9), (4, 0, None, None)]
+    rows = [("h", T(2025, 5, d, h), 1.0, 1.0, 1.0, 1, 1, 1, r, s) for d, h, r, s in readings * 2]
+    got = resources.daily_network_traffic(spark.createDataFrame(rows, schemas.HOST_SAMPLES)).collect()
+    assert sorted((r.day.day, r.received_bytes, r.sent_bytes) for r in got) == [(1, 80, 0), (3, 20, 2), (4, 0, 0)]
+
+
+def test_reconcile_runs_with_executions(spark):
+    at = T(2025, 5, 1)
+    run = [(i, 1, f"t{i}", at, s, at, at) for i, s in enumerate("RXSFR")]
+    executed = [(i, "x", s, "u", "d", at, at, i, 1.0, 1.0) for i, s in ((1, "running"), (3, "done"), (4, "Done"), (9, "killed"))]
+    got = runs.reconcile_with_executions(
+        spark.createDataFrame(run, schemas.RUNS), spark.createDataFrame([], schemas.STATUS_EVENTS),
+        spark.createDataFrame(executed, schemas.EXECUTIONS)).collect()
+    assert sorted(map(tuple, got)) == [
+        (2, "t2", "S", None, "no_execution"), (3, "t3", "E", "S", "status_differs"),
+        (4, "t4", "R", None, "status_differs"), (9, "x", None, "K", "no_run")]

@@ -22,6 +22,7 @@ JOBS = [
     (kpis.start_delay_by_task, kpis.START_DELAY_BY_TASK_SQL),
     (kpis.running_executions, kpis.RUNNING_EXECUTIONS_SQL),
     (kpis.execution_failure_rate, kpis.EXECUTION_FAILURE_RATE_SQL),
+    (kpis.hourly_concurrency, kpis.HOURLY_CONCURRENCY_SQL),
     (recurrence.normalize_rules, recurrence.NORMALIZE_RULES_SQL),
     (recurrence.expand_schedules, recurrence.EXPAND_SCHEDULES_SQL),
     (recurrence.next_schedule_launch, recurrence.NEXT_SCHEDULE_LAUNCH_SQL),
@@ -53,6 +54,7 @@ JOBS = [
     (runs.invalid_status_transitions, runs.INVALID_STATUS_TRANSITIONS_SQL),
     (runs.label_status, runs.LABEL_STATUS_SQL),
     (runs.task_overview, runs.TASK_OVERVIEW_SQL),
+    (runs.reconcile_runs_with_executions, runs.RECONCILE_RUNS_WITH_EXECUTIONS_SQL),
     (runs.search_runs, runs.SEARCH_RUNS_SQL),
     (runs.search_schedules, runs.SEARCH_SCHEDULES_SQL),
     (runs.lookup_run, runs.LOOKUP_RUN_SQL),
@@ -68,6 +70,7 @@ JOBS = [
     (resources.disk_utilization, resources.DISK_UTILIZATION_SQL),
     (resources.process_commands, resources.PROCESS_COMMANDS_SQL),
     (resources.host_cpu_hourly, resources.HOST_CPU_HOURLY_SQL),
+    (resources.daily_network_traffic, resources.DAILY_NETWORK_TRAFFIC_SQL),
     (resources.search_processes, resources.SEARCH_PROCESSES_SQL),
     (worklists.work_item_list, worklists.WORK_ITEM_LIST_SQL),
     (worklists.open_item_calendar, worklists.OPEN_ITEM_CALENDAR_SQL),
