@@ -59,9 +59,12 @@ def _scan(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         if r.group:
             values = F.when(here, F.regexp_extract_all("text", F.lit(r.pattern), F.lit(r.group))).otherwise(values)
     least = F.element_at(F.array(*(F.lit(r.least) for r in rules)), F.col("h.rank") + 1)
-    # A text has len(found) + 1 gaps; the last one is not needed.
-    sizes = F.transform(F.col("h.found"), lambda m, i: F.struct(
-        F.length(m).alias("long"), F.length(F.get(gaps, i)).alias("gap"), (F.length(F.get(values, i)) >= least).alias("kept")))
+    # Zipping cuts each text once; a lookup by position would cut it again for every match.
+    # A text has one more gap than matches; the last one is not needed.
+    sizes = F.zip_with(F.col("h.found"), F.slice(gaps, F.lit(1), F.size("h.found")), lambda m, g: F.struct(
+        F.length(m).alias("long"), F.length(g).alias("gap")))
+    sizes = F.zip_with(sizes, values, lambda s, v: F.struct(
+        s["long"].alias("long"), s["gap"].alias("gap"), (F.length(v) >= least).alias("kept")))
     matches = some.select("blob", F.col("h.rank").alias("rank"), F.posexplode_outer(
         F.when(F.col("h").isNotNull(), sizes)).alias("at", "m"))
     # Rows that repeat both id and text are scanned together; their equal matches count once.
