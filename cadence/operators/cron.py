@@ -104,13 +104,14 @@ def _first_day(lo: Column, first: int, last: int, rule: Column) -> Column:
     return F.try_element_at(F.filter(days, lambda d: cronf.day_matches(d, rule)), F.lit(1))
 
 
-def next_cron_launch(cron_tasks: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+def next_cron_launch(cron_tasks: DataFrame, as_of: str | dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each task row's first firing minute strictly after ``as_of``, however far ahead.
 
     Computed per row with array functions, with no launch rows generated: a
     firing later today if there is one, else the first matching day of the
     next year at its first minute, else (29 February rules) the first one up
     to the point where every cron pattern repeats. Unusable rules give NULL.
+    ``keep`` names further task columns to carry along.
     """
     at = to_datetime(as_of)
     today = at.date()
@@ -138,6 +139,7 @@ def next_cron_launch(cron_tasks: DataFrame, as_of: str | dt.datetime) -> DataFra
         "task_name",
         "cron",
         F.when(rule["state"] == cronf.OK, launch).alias("next_launch_at"),
+        *keep,
     )
 
 

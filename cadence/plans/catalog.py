@@ -61,6 +61,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "list_runs": runs.list_runs,
     "due_jobs": runs.due_jobs,
     "next_run_time": runs.next_run_time,
+    "refresh_job_store": cron.refresh_job_store,
     "host_metrics_report": resources.host_metrics_report,
     "top_cpu_processes": resources.top_cpu_processes,
     "top_memory_processes": resources.top_memory_processes,
@@ -79,6 +80,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stream_hourly_status": streaming.stream_hourly_status,
     "stream_current_status": streaming.stream_current_status,
     "stream_ready_runs": streaming.stream_ready_runs,
+    "stream_dispatch_due_runs": streaming.stream_dispatch_due_runs,
     "stream_host_metrics": streaming.stream_host_metrics,
     "stream_status_board": streaming.stream_status_board,
     "stream_register_schedules": streaming.stream_register_schedules,

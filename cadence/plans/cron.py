@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.functions import cron as cronf
-from cadence.operators import cron
+from cadence.operators import cron, jobstore
 from cadence.plans.common import DEFAULT_AS_OF, table
+from cadence.session import new_output_dir
+from cadence.sources.tables import write_table
 
 # Default range (start excluded, end included): the week after the extract.
 RANGE_START, RANGE_END = "2025-05-03 00:00:00", "2025-05-10 00:00:00"
@@ -33,6 +35,15 @@ def next_cron_launch(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return cron.next_cron_launch(table(spark, root, "cron_tasks"), as_of)
 
 
+def refresh_job_store(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What happens to every job so that it holds its cron task's next launch; the next job store is written."""
+    out = new_output_dir(spark, "refresh_job_store")
+    changes = write_table(
+        jobstore.refresh_job_store(table(spark, root, "jobs"), table(spark, root, "cron_tasks"), as_of), out + "/changes")
+    changes.filter("action <> 'removed'").select("job_id", "next_run_epoch", "payload").write.parquet(out + "/jobs")
+    return changes.drop("payload")
+
+
 def forecast_cron_load(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Planned firings and distinct tasks per hour from the active cron tasks."""
     return cron.forecast_cron_load(table(spark, root, "cron_tasks"), start, end)
@@ -173,8 +184,10 @@ SELECT date_trunc('hour', launch_at) AS hour, count(*) AS launches, count(DISTIN
 FROM ({_fired_sql(_ACTIVE, RANGE_START, RANGE_END)}) GROUP BY 1
 """
 
-NEXT_CRON_LAUNCH_SQL = f"""
-WITH p AS ({_parsed_sql('cron_tasks')}),
+
+def _next_launch_sql(source: str) -> str:
+    return f"""
+WITH p AS ({_parsed_sql(source)}),
 d AS (
   SELECT p._row, p.minute_of_day, CAST(g.d AS DATE) AS d, p.v_dom, p.v_dow, p.v_month, p.dom_star, p.dow_star
   FROM p, LATERAL (SELECT unnest(generate_series(TIMESTAMP '2025-05-03', TIMESTAMP '2025-05-03' + INTERVAL 3000 DAY,
@@ -188,3 +201,24 @@ d AS (
 )
 SELECT p.task_name, p.cron, c.next_launch_at FROM p LEFT JOIN c USING (_row)
 """
+
+
+NEXT_CRON_LAUNCH_SQL = _next_launch_sql("cron_tasks")
+
+REFRESH_JOB_STORE_SQL = f"""
+WITH t AS (
+  SELECT task_name, epoch(min(next_launch_at) FILTER (WHERE active)) AS launch
+  FROM (
+    SELECT task_name, next_launch_at, true AS active FROM ({_next_launch_sql(_ACTIVE)})
+    UNION ALL SELECT task_name, NULL, false FROM cron_tasks
+  ) WHERE task_name IS NOT NULL GROUP BY 1
+), j AS (
+  SELECT coalesce(job_id, task_name) AS job_id, next_run_epoch AS held, launch,
+         CASE WHEN job_id IS NULL THEN 'inserted'
+              WHEN task_name IS NOT NULL AND launch IS NULL THEN 'removed'
+              WHEN held <> launch THEN 'updated' ELSE 'unchanged' END AS action
+  FROM jobs FULL JOIN t ON job_id = task_name
+)
+SELECT job_id, CASE action WHEN 'unchanged' THEN held WHEN 'removed' THEN NULL ELSE launch END AS next_run_epoch, action
+FROM j WHERE action <> 'inserted' OR launch IS NOT NULL
+"""

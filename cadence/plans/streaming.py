@@ -12,14 +12,17 @@ the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence import schemas
 from cadence.plans.common import DEFAULT_AS_OF, canonical_sql, table, utc, utc_session
 from cadence.plans.requests import REGISTER_SCHEDULES_SQL
-from cadence.plans.runs import LATEST_EVENTS_SQL, RUNS_UTC_SQL
+from cadence.operators.runs import set_status
+from cadence.plans.runs import DISPATCH_DUE_RUNS_SQL, LATEST_EVENTS_SQL, RUNS_UTC_SQL
 from cadence.session import new_output_dir
+from cadence.sources.tables import scan_table, write_table
 from cadence.streaming import views
 
 
@@ -62,6 +65,22 @@ def stream_ready_runs(spark: SparkSession, root: str, state: str | None = None,
     return views.read_ready_runs(spark, f"{folder}/sink")
 
 
+def stream_dispatch_due_runs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, horizon_seconds: float = 5,
+                             include_overdue: bool = False, state: str | None = None,
+                             files_per_trigger: int | None = None) -> DataFrame:
+    """Due runs marked running once each from a stream of run rows, with the next run table written."""
+    folder = _folder(spark, "stream_dispatch_due_runs", state)
+    q = views.start_dispatch_due_runs(
+        _source(spark, root, "runs", files_per_trigger), table(spark, root, "status_events"), f"{folder}/sink",
+        f"{folder}/checkpoint", as_of, dt.timedelta(seconds=horizon_seconds), include_overdue,
+    )
+    q.awaitTermination()
+    dispatched = views.read_dispatched_runs(spark, f"{folder}/sink")
+    runs = scan_table(spark, f"{root.rstrip('/')}/runs*.parquet", schemas.RUNS)
+    write_table(set_status(runs, dispatched, "I"), f"{folder}/runs/{uuid.uuid4().hex}")
+    return dispatched
+
+
 def stream_host_metrics(spark: SparkSession, root: str, network_unit: str = "MB", state: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Live formatted report of each host's newest sample."""
@@ -114,6 +133,8 @@ STREAM_READY_RUNS_SQL = f"""
 SELECT DISTINCT run_id, schedule_id, task_name, {utc('scheduled_at')} AS scheduled_at FROM runs WHERE status = 'R'
 """
 
+STREAM_DISPATCH_DUE_RUNS_SQL = DISPATCH_DUE_RUNS_SQL
+
 STREAM_STATUS_BOARD_SQL = f"""
 WITH r AS ({RUNS_UTC_SQL}), e AS ({LATEST_EVENTS_SQL}),
 m AS (

@@ -111,6 +111,33 @@ def read_ready_runs(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+# Due runs dispatched once ------------------------------------------------------
+
+DISPATCHED_SCHEMA = ("run_id BIGINT, task_name STRING, scheduled_at TIMESTAMP, wait_seconds DOUBLE, status STRING, "
+                     "updated_at TIMESTAMP")
+
+
+def start_dispatch_due_runs(runs_stream: DataFrame, status_events: DataFrame, sink: str, checkpoint: str, as_of,
+                            horizon: dt.timedelta = dt.timedelta(seconds=5), include_overdue: bool = False,
+                            trigger=None) -> StreamingQuery:
+    """Mark each due run as running in ``sink``, once across all batches and restarts.
+
+    The sink itself says what earlier batches dispatched, so the stream keeps
+    no other state; a replayed batch replaces only its own rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = _logged(batch.sparkSession, sink, DISPATCHED_SCHEMA, batch_id)
+        sinks.write_batch(
+            ops.dispatch_due_runs(batch, status_events, as_of, horizon, include_overdue, earlier), sink, batch_id)
+
+    return _start(runs_stream, checkpoint, "append", write, trigger)
+
+
+def read_dispatched_runs(spark: SparkSession, sink: str) -> DataFrame:
+    """Every run dispatched so far."""
+    return sinks.batches(spark, sink, DISPATCHED_SCHEMA).drop(sinks.BATCH_COLUMN)
+
+
 # Host metric reports -------------------------------------------------------
 
 def latest_host_samples(host_stream: DataFrame) -> DataFrame:

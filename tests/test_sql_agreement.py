@@ -34,6 +34,7 @@ JOBS = [
     (cron.audit_cron, cron.AUDIT_CRON_SQL),
     (cron.list_cron_launches, cron.LIST_CRON_LAUNCHES_SQL),
     (cron.next_cron_launch, cron.NEXT_CRON_LAUNCH_SQL),
+    (cron.refresh_job_store, cron.REFRESH_JOB_STORE_SQL),
     (cron.forecast_cron_load, cron.FORECAST_CRON_LOAD_SQL),
     (requests.ingest_api_requests, requests.INGEST_API_REQUESTS_SQL),
     (requests.validate_schedule_requests, requests.VALIDATE_SCHEDULE_REQUESTS_SQL),
@@ -80,6 +81,7 @@ JOBS = [
     (streaming.stream_hourly_status, streaming.STREAM_HOURLY_STATUS_SQL),
     (streaming.stream_current_status, streaming.STREAM_CURRENT_STATUS_SQL),
     (streaming.stream_ready_runs, streaming.STREAM_READY_RUNS_SQL),
+    (streaming.stream_dispatch_due_runs, streaming.STREAM_DISPATCH_DUE_RUNS_SQL),
     (streaming.stream_host_metrics, resources.HOST_METRICS_REPORT_SQL),
     (streaming.stream_status_board, streaming.STREAM_STATUS_BOARD_SQL),
     (streaming.stream_register_schedules, streaming.STREAM_REGISTER_SCHEDULES_SQL),

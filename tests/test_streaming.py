@@ -98,6 +98,24 @@ def test_ready_runs_emitted_once(spark, odd):
     assert same(got_rows, rows(want.collect()))
 
 
+def test_due_runs_dispatched_once(spark, odd):
+    folder, paths = _split(odd, "runs", 4, True)
+    shutil.copyfile(f"{odd}/status_events.parquet", f"{folder}/status_events.parquet")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(folder, paths[:2])
+    streaming.stream_dispatch_due_runs(spark, folder, include_overdue=True, state=state, files_per_trigger=1)
+    _land(folder, paths[2:])
+    for p in paths:  # every row is delivered a second time
+        shutil.copyfile(p, f"{folder}/{os.path.basename(p).replace('runs-', 'runs-again-')}")
+    got = streaming.stream_dispatch_due_runs(spark, folder, include_overdue=True, state=state, files_per_trigger=1)
+    runs = table(spark, odd, "runs")
+    want = rows(ops.dispatch_due_runs(runs, table(spark, odd, "status_events"), DEFAULT_AS_OF, include_overdue=True).collect())
+    assert want and same(rows(got.collect()), want)
+    marked = [spark.read.parquet(f"{state}/runs/{d}") for d in sorted(
+        os.listdir(f"{state}/runs"), key=lambda d: os.stat(f"{state}/runs/{d}").st_mtime)][-1]
+    assert marked.join(got.select("run_id"), "run_id").filter("status = 'I'").count() == len(want)
+
+
 def test_host_metrics_late_samples_never_win(spark, odd):
     got = _stream_in_two_runs(streaming.stream_host_metrics, spark, odd, "host_samples")
     want = resources.host_metrics_report(table(spark, odd, "host_samples"))
