@@ -2,10 +2,10 @@
 
 ``prefix_offsets`` gives every row the sum of a weight over all rows with a
 smaller key. It works in two levels: rows are cut into at most ``buckets``
-key ranges; a window over the (tiny) table of range totals gives each range
-its offset, and a window partitioned by range gives each row its offset
-inside the range. Only the bucket table, whose size is bounded by
-``buckets``, is broadcast.
+key ranges that hold about equally many rows; a window over the (tiny) table
+of range totals gives each range its offset, and a window partitioned by range
+gives each row its offset inside the range. Only the bucket table, whose size
+is bounded by ``buckets``, is broadcast.
 """
 
 from __future__ import annotations
@@ -13,34 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 512
 
 
-def key_range(df: DataFrame, key: str) -> tuple[int, int] | None:
-    """(smallest, largest) value of an integer column; None for an empty frame."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if stats is None or stats["lo"] is None:
-        return None
-    return int(stats["lo"]), int(stats["hi"])
+def key_cuts(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Ascending values of an integer column that cut its rows into about equal parts.
+
+    They are approximate quantiles, so a few outlying keys do not push all
+    other rows into one part.
+    """
+    shares = [i / buckets for i in range(1, buckets)]
+    return sorted(set(df.agg(F.percentile_approx(key, shares)).first()[0] or []))
 
 
 def prefix_offsets(df: DataFrame, key: str, weight: str | None = None,
-                   buckets: int = DEFAULT_BUCKETS, name: str = "_offset",
-                   bounds: tuple[int, int] | None = None) -> DataFrame:
+                   buckets: int = DEFAULT_BUCKETS, name: str = "_offset") -> DataFrame:
     """Add ``name``: the exclusive running sum of ``weight`` (1 if None) in ``key`` order.
 
     ``key`` must be an integer column; with unique keys the result is
     deterministic, so recomputing a lost partition gives the same ids.
-    ``bounds`` may give a range that covers every key (for example taken
-    from a cheaper source table); otherwise it is computed from ``df``.
     """
     w = F.col(weight) if weight else F.lit(1)
-    bounds = bounds or key_range(df, key)
-    if bounds is None:
-        return df.withColumn(name, F.lit(0).cast("bigint"))
-    lo, hi = bounds
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    with_bucket = df.withColumn("_bucket", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    cuts = key_cuts(df, key, buckets)
+    bounds = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>") if cuts else F.array().cast("array<bigint>")
+    with_bucket = df.withColumn("_bucket", F.size(F.filter(bounds, lambda c: c < F.col(key))))
     totals = with_bucket.groupBy("_bucket").agg(F.sum(w).alias("_total"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

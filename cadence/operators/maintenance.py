@@ -16,7 +16,9 @@ from cadence.functions.timefmt import SECOND_PATTERN, ts_lit
 from cadence.operators import ids
 from cadence.operators.recurrence import expand_schedules
 from cadence.operators.runs import RUN_COLUMNS, distinct_runs
+from cadence.session import new_output_dir
 from cadence.sources.requests import parse_requests
+from cadence.sources.tables import write_table
 
 SCHEDULE_ENDPOINT = "/tasks"
 CRON_ENDPOINT = "/cron/tasks"
@@ -194,7 +196,8 @@ def materialize_runs(
 ) -> DataFrame:
     """Planned runs (status 'R') of every rule row, ids consecutive in (rule, time) order.
 
-    Launches come from the code-generated expansion. A rule launches at
+    Launches are expanded once, into a table under the shared work folder,
+    and then counted and numbered from there. A rule launches at
     most once per day, so the launches of one rule are bounded by its
     calendar span, never by the data volume: numbering them with a window
     per rule cannot skew. Rule offsets are the running launch counts of all
@@ -202,12 +205,10 @@ def materialize_runs(
     join on ``schedule_id`` shares its shuffle with the window.
     """
     now = ts_lit(as_of)
-    launches = expand_schedules(schedules, from_day, to_day)
+    launches = write_table(
+        expand_schedules(schedules, from_day, to_day), new_output_dir(schedules.sparkSession, "launches"))
     counts = launches.groupBy("schedule_id").agg(F.count("*").alias("_n"))
-    # The key range for the offset buckets comes from the rule ids alone, so
-    # the expansion is not run a second time just to find it.
-    bounds = ids.key_range(schedules, "schedule_id")
-    offsets = ids.prefix_offsets(counts, "schedule_id", "_n", bounds=bounds).select("schedule_id", "_offset")
+    offsets = ids.prefix_offsets(counts, "schedule_id", "_n").select("schedule_id", "_offset")
     placed = launches.join(offsets, "schedule_id")
     position = F.row_number().over(Window.partitionBy("schedule_id").orderBy("launch_at"))
     return placed.select(
