@@ -75,6 +75,11 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def has_partners(size: int, percent: int) -> bool:
+    """Whether a set of ``size`` can match any set but its equals; the closest one has a single n-gram more."""
+    return 100 * size >= percent * (size + 1)
+
+
 def _spare(size: int, percent: int) -> int:
     """How many of their listed n-grams two partners of at least ``size`` share."""
     return max(1, least_overlap(size, percent) // 9)
@@ -144,9 +149,8 @@ def _sets(words: int, percent: int):
                         if len(known) >= 500_000:
                             known.clear()
                         known[key], digest = doc_id, key
-                        least = least_overlap(size, percent)
-                        if least < size:
-                            some = grams[:size - least + _spare(size, percent)].view(np.int64)
+                        if has_partners(size, percent):
+                            some = grams[:size - least_overlap(size, percent) + _spare(size, percent)].view(np.int64)
                 rows.append((doc_id, size, first, digest, some))
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array([r[0] for r in rows], pa.int64()), "size": pa.array([r[1] for r in rows], pa.int64()),

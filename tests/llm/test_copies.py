@@ -58,6 +58,9 @@ def test_near_copies_equal_all_pairs(spark, docs, none):
             for _ in range(random.randrange(3 * (family + 1))):
                 copy[random.randrange(len(copy))] = str(random.random())
             rows.append((len(rows) + 100, " ".join(copy)))
+    for length in range(1, 16):  # short texts, and the same with one word added
+        text = " ".join(f"short{length}x{i}" for i in range(length))
+        rows += [(1000 + length, text), (1100 + length, text + " more")]
     for words, percent in ((4, 85), (5, 80)):
         sets = dict(brute_sets(rows, words))
         links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
