@@ -43,6 +43,8 @@ ENTITY = "|".join(KINDS.values())
 SCRIPTS = {"Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 FEMALE_END = {"Latin": "a", "Cyrillic": "а", "Greek": "α"}
 MALE_END = {"Latin": "n", "Cyrillic": "н", "Greek": "ς"}
+#: Turns in which surrogates that clash are derived anew at their old length.
+SAME_LENGTH = 7
 
 
 def _kind(entity: Column) -> Column:
@@ -85,7 +87,7 @@ def _check_digit(digits: Column) -> Column:
 
 
 def _surrogate(kind: Column, value: Column, gender: Column, key: str, turn: Column) -> Column:
-    """A canonical surrogate of the same type and, but for IP addresses, the same length."""
+    """A canonical surrogate of the same type and, but for IP addresses, the same length as ``value``."""
     new = _letters(value, key, turn)
     octets = F.sha2(F.concat_ws("\x1f", F.lit(key), turn, value), 256)
     ip = F.concat_ws(".", *(F.conv(F.substring(octets, at, 2), 16, 10).cast("int") % 223 + 1 for at in (1, 3, 5, 7)))
@@ -106,7 +108,10 @@ def _surrogate(kind: Column, value: Column, gender: Column, key: str, turn: Colu
 
 
 def _spelled(entity: Column, kind: Column, new: Column) -> Column:
-    """The canonical surrogate in the spelling of ``entity``: its case, separators and form of address."""
+    """The canonical surrogate in the spelling of ``entity``: its case, separators and form of address.
+
+    What a longer surrogate has left is appended.
+    """
     title = F.when(kind == "name", F.regexp_extract(
         entity, r"^(?:" + "|".join(MASCULINE + FEMININE) + r")\.? ", 0)).otherwise(F.lit(""))
     old = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), "")
@@ -119,14 +124,22 @@ def _spelled(entity: Column, kind: Column, new: Column) -> Column:
             F.concat(a.text, F.when(taken, F.when(c.rlike(r"^\p{Lu}$"), F.upper(letter)).otherwise(letter)).otherwise(c)).alias("text"),
             (a.at + taken.cast("int")).alias("at"))
 
-    poured = F.concat(title, F.aggregate(old, start, pour, lambda a: a.text))
+    def rest(a: Column) -> Column:
+        left = F.substring(new, a.at, F.length(new))
+        return F.concat(a.text, F.when(entity.rlike(r"\p{Lu}\P{L}*$"), F.upper(left)).otherwise(left))
+
+    poured = F.concat(title, F.aggregate(old, start, pour, rest))
     return F.when(kind.isin("ip", "email"), new).otherwise(poured)
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """``(kind, value, surrogate)`` for distinct ``(kind, value, gender)``: no surrogate twice, none an entity itself."""
     def derived(rows: DataFrame, turn: int) -> DataFrame:
-        return rows.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("gender"), key, F.lit(turn)))
+        # Short values, such as names of two letters, can run out of free surrogates; they get ever longer ones.
+        more, value = max(0, turn - SAME_LENGTH), F.col("value")
+        longer = F.when(F.col("kind") == "email", F.concat(F.lit("x" * more), value)).otherwise(
+            F.concat(value, F.repeat(F.substring(value, -1, 1), F.lit(more))))
+        return rows.withColumn("surrogate", _surrogate(F.col("kind"), longer, F.col("gender"), key, F.lit(turn)))
 
     table, turn = written(derived(entities, 0), "surrogates"), 0
     while True:
@@ -138,10 +151,6 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
             return table
         turn += 1
         table = written(table.join(again, ["kind", "value"], "left_anti").unionByName(derived(again, turn)), "surrogates")
-        if turn >= 8:  # short values, such as names of two letters, can run out of free surrogates; they get a longer one
-            return table.join(again.select("kind", "value", F.lit(True).alias("again")), ["kind", "value"], "left").withColumn(
-                "surrogate", F.when(F.col("again"), F.concat("surrogate", _letters(F.sha2("value", 256), key, F.lit(turn)))).otherwise(
-                    F.col("surrogate"))).drop("again")
 
 
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
