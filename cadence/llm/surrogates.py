@@ -28,13 +28,30 @@ from cadence.llm.common import written
 MASCULINE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н")
 FEMININE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа")
 
+# Phone numbers without + or parentheses, told from dates and plain figures by how their digits are grouped.
+NATIONAL = (
+    r"(?<![\p{L}\p{N}])(?<![0-9][.,/-])(?:"
+    # 415-555-0100, 1 415 555 0100, 8 800 555-35-35, 91 234 56 78
+    r"(?:[018][ .-])?[0-9]{2,3}[ ./-][0-9]{3}[ .-](?:[0-9]{4}|[0-9]{2}[ .-][0-9]{2})"
+    # 138 1234 5678
+    r"|1[3-9][0-9][ -][0-9]{4}[ -][0-9]{4}"
+    # 01 23 45 67 89
+    r"|0[1-9](?:[ .-][0-9]{2}){4}"
+    # 06-12345678, 02 9876 5432
+    r"|0[1-9][ .-](?:[0-9]{6,8}|[0-9]{3,4}[ .-][0-9]{4})"
+    # 030 1234567, 089/12 34 56, 0171 123 45 67, 020 7946 0958, 0049 30 1234567
+    r"|(?:0[1-9][0-9]{1,3}|00[1-9][0-9]{0,2}[ .-]?[0-9]{2,4})(?:[ .-]| ?/ ?)"
+    r"(?:[0-9]{5,8}|[0-9]{3,4}[ .-][0-9]{3,4}|[0-9]{3}(?:[ .-][0-9]{2}){2}|[0-9]{2}(?:[ .-][0-9]{2}){2,3})"
+    r")(?![\p{L}\p{N}]|[.,-][0-9])"
+)
+
 #: Entity kinds in the order in which they are tried at a position.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\p{N}.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
+    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|(?<=\+[0-9 .-]{1,5})[0-9]{2,4}[ .-]?)[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![\p{L}\p{N}])|" + NATIONAL,
     "card": r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|(?<=\+[0-9 .-]{1,5})[0-9]{2,4}[ .-]?)[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![\p{L}\p{N}])",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "name": r"(?<![\p{L}\p{N}])(?:" + "|".join(MASCULINE + FEMININE) + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
