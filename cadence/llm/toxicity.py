@@ -42,7 +42,7 @@ SHORTEST, LONGEST, FUZZY = 3, 12, 5
 #: Terms in the lexicon, at most; those in most toxic texts go first.
 TERMS = 2_000
 #: Characters around a hit that may hold its quotation marks or a verb of reporting, and the weight left to a quoted hit.
-WINDOW, QUOTED = 60, 0.4
+WINDOW, QUOTED = 60, 0.25
 WORDS = re.compile(r"[^\W\d_]+").findall
 # Verbs that introduce somebody else's words.
 REPORTING = re.compile(r"\b(?:said|says|wrote|writes|called|quoted|quotes|reported|reports)\b[^.!?]*$")
