@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import (embedding_dedup, exact_dedup, ngram_join, packing, secret_scan, sharding, subwords,
-                         surrogates, toxicity, url_rules)
+from cadence.llm import (embedding_dedup, exact_dedup, fill_middle, ngram_join, packing, secret_scan, sharding,
+                         subwords, surrogates, token_files, toxicity, url_rules)
 from cadence.llm.common import read_table
 from cadence.session import new_output_dir
 
@@ -79,7 +79,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def secrets_found(spark: SparkSession, root: str) -> DataFrame:
     """Counts and spans of the secrets in every document, through a ledger of its own."""
     found = secret_scan.scan_secrets(read_table(spark, root, "documents"), new_output_dir(spark, "secrets"))
-    counts = [F.size(F.filter("spans", lambda s, rank=rank: s["rank"] == rank)).cast("bigint").alias(f"n_{rule.kind}")
+    counts = [secret_scan.span_count(F.col("spans"), rank).alias(f"n_{rule.kind}")
               for rank, rule in enumerate(secret_scan.RULES[:3])]
     base = F.filter("spans", lambda s: s["rank"] < 3)
     return found.select(
@@ -107,3 +107,23 @@ def document_subwords(spark: SparkSession, root: str, model_file: str | None = N
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return subwords.encode_texts(read_table(spark, root, "documents"), model_file, with_ids=False)
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text restored from that."""
+    found = fill_middle.fill_in_middle(read_table(spark, root, "documents"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def document_token_files(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where the ids of every document stand in token files written in order of ``doc_id``, and their checksum.
+
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = new_output_dir(spark, "token_files")
+    token_files.write_token_files(read_table(spark, root, "documents"), path, tokenizer_file, end_id=2)
+    return token_files.read_token_files(spark, path, with_ids=False)

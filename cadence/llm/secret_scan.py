@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.common import written
@@ -100,6 +100,11 @@ def scan_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col:
         F.col("id").alias(id_col), "blob", F.coalesce("spans", F.array().cast("array<struct<start:int,rank:int,end:int>>")).alias("spans"))
 
 
+def span_count(spans: Column, rank: int) -> Column:
+    """Number of spans that the rule at position ``rank`` found."""
+    return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("bigint")
+
+
 def spans_text(spans, rules: tuple[Rule, ...] = RULES):
     """Spans as ``kind:start:end``, comma-joined in order of start, then rule."""
     kinds = F.array(*(F.lit(r.kind) for r in rules))
