@@ -33,6 +33,7 @@ Extra columns are never looked at. An empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -47,7 +48,7 @@ BLOCK_IDS = 1 << 20
 #: Uses that a pair needs to get a rule, and the share of symbols that a further pass has to save.
 USES, GAIN = 8, 0.01
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 _SLOTS = 20
 
 FILES = ("part int, block int, start bigint, n_ids bigint, vocabulary int, doc_ids array<bigint>, ends array<bigint>, "
@@ -166,6 +167,18 @@ class BlockReader:
         return ids[skipped:skipped + stop - start]
 
 
+class _Spelling(dict):
+    """How the tokenizer's model is given each letter, asked from the library once."""
+
+    def __init__(self, splitter) -> None:
+        super().__init__()
+        self.splitter = splitter
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = spelled = "".join(part for part, _ in self.splitter.pre_tokenize_str(chr(letter)))
+        return spelled
+
+
 class WordEncoder(dict):
     """Ids of texts from the tokenizers library, whose words are remembered up to a fixed number.
 
@@ -179,13 +192,29 @@ class WordEncoder(dict):
 
         self.library = Tokenizer.from_str(model)
         self.vocabulary = self.library.get_vocab_size()
+        self.model = self.library.model
+        self.spelling = _Spelling(self.library.pre_tokenizer)
+        #: Whether capitals have the ids of small letters, a mark after a word its own, and small Latin letters reach the model unchanged.
+        self.small = self.whole("Évitons") == self.whole("évitons")
+        self.apart = self.whole("évitons.") == self.whole("évitons") + self.whole(".")
+        self.plain = self.library.pre_tokenizer is not None and self.whole("évitons") == self.letters("évitons")
 
     def whole(self, text: str) -> bytes:
         """The ids of ``text`` in one call of the library, as little-endian unsigned 32-bit integers."""
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.library.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def letters(self, word: str) -> bytes:
+        """The ids of small Latin letters, without the steps of the library that only change other text."""
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(word.translate(self.spelling))])
 
     def __missing__(self, word: str) -> bytes:
-        found = self.whole(word)
+        if self.apart and word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1]]
+        elif self.plain and (low := word.lower() if self.small else word).isalpha() and low.islower() and max(low) < "\u0250":
+            found = self.letters(low)
+        else:
+            found = self.whole(word)
         if len(word) <= 60:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -194,6 +223,8 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, found word by word."""
+        if self.small and text.isascii():
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
