@@ -57,11 +57,11 @@ def high_water_mark(df: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(new: DataFrame, existing: DataFrame, key: str, order_by: str) -> DataFrame:
-    """Give ``new`` rows consecutive ``key`` values above every value in ``existing``.
+def assign_ids(new: DataFrame, existing: DataFrame, key: str, order_by: str, floor: int = 0) -> DataFrame:
+    """Give ``new`` rows consecutive ``key`` values above ``floor`` and every value in ``existing``.
 
     Ids follow ascending ``order_by`` (a unique integer column).
     """
-    start = high_water_mark(existing, key) + 1
+    start = max(floor, high_water_mark(existing, key)) + 1
     with_pos = prefix_offsets(new, order_by, name="_pos")
     return with_pos.withColumn(key, (F.lit(start) + F.col("_pos")).cast("bigint")).drop("_pos")

@@ -139,13 +139,13 @@ def _requests_by_name(valid: DataFrame) -> DataFrame:
     return valid.groupBy("task_name").agg(last.alias("_last"), first.alias("_first"))
 
 
-def upsert_schedules(schedules: DataFrame, valid: DataFrame, as_of) -> DataFrame:
+def upsert_schedules(schedules: DataFrame, valid: DataFrame, as_of, id_floor: int = 0) -> DataFrame:
     """Next rule table after applying valid '/tasks' requests by exact name.
 
     Existing names: every row carrying the name takes the last request's
     rule fields (absent meaning NULL), ``updated_by`` = its lastchanger else
     the row's creator, ``updated_at`` = ``as_of`` and flag 'C'. New names: a
-    new row with an id above every existing id, in order of first arrival.
+    new row with an id above ``id_floor`` and every existing id, in order of first arrival.
     """
     now = ts_lit(as_of)
     by_name = _requests_by_name(valid)
@@ -168,7 +168,7 @@ def upsert_schedules(schedules: DataFrame, valid: DataFrame, as_of) -> DataFrame
     fresh = by_name.join(schedules.select("task_name"), "task_name", "left_anti").withColumn(
         "_first_request", F.col("_first.request_id")
     )
-    fresh = ids.assign_ids(fresh, schedules, "schedule_id", "_first_request")
+    fresh = ids.assign_ids(fresh, schedules, "schedule_id", "_first_request", id_floor)
     inserted = fresh.select(
         "schedule_id", "task_name", *[F.col(f"_last.{c}").alias(c) for c in rule_cols],
         F.lit("C").alias("use_flag"),

@@ -91,7 +91,11 @@ def hourly_status_board(runs: DataFrame, as_of, radius: dt.timedelta = dt.timede
     aggregate joined back. ``hour`` is ``yyyy-MM-dd HH`` text.
     """
     at = to_datetime(as_of)
-    counts = hourly_status_counts(runs, at - radius, at + radius)
+    return board_of_counts(hourly_status_counts(runs, at - radius, at + radius))
+
+
+def board_of_counts(counts: DataFrame) -> DataFrame:
+    """Counts per hour and status as a board: with each hour's total, in hour and status order."""
     total = F.sum("cnt").over(Window.partitionBy("hour"))
     return (
         counts.select(

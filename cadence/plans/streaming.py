@@ -100,7 +100,7 @@ def stream_status_board(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, rad
         f"{folder}/checkpoint", as_of, dt.timedelta(hours=radius_hours),
     )
     q.awaitTermination()
-    return views.read_status_board(spark, f"{folder}/state")
+    return views.read_status_board(spark, f"{folder}/state", as_of, dt.timedelta(hours=radius_hours))
 
 
 def stream_register_schedules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, state: str | None = None,
@@ -116,6 +116,16 @@ def stream_register_schedules(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     return views.read_registered_runs(spark, f"{folder}/state", runs)
 
 
+def stream_stage_alerts(spark: SparkSession, root: str, state: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """One unread alert for every status change of every run, from a stream of changes."""
+    folder = _folder(spark, "stream_stage_alerts", state)
+    q = views.start_stage_alerts(_source(spark, root, "status_events", files_per_trigger), table(spark, root, "runs"),
+                                 f"{folder}/sink", f"{folder}/checkpoint")
+    q.awaitTermination()
+    return views.read_stage_alerts(spark, f"{folder}/sink")
+
+
 # The streams' final results equal these batch statements over the whole tables.
 STREAM_HOURLY_STATUS_SQL = f"""
 SELECT date_trunc('hour', scheduled_at) AS hour, status, count(*) AS cnt
@@ -150,3 +160,12 @@ FROM c ORDER BY hour, status
 # A table that lands as one file is one micro-batch, so the streamed registration then equals
 # the batch one exactly, new ids included (over several batches only the new ids may differ).
 STREAM_REGISTER_SCHEDULES_SQL = REGISTER_SCHEDULES_SQL
+
+STREAM_STAGE_ALERTS_SQL = f"""
+WITH e AS (SELECT DISTINCT run_id, seq, status, {utc('changed_at')} AS occurred_at FROM status_events),
+r AS (SELECT DISTINCT run_id, task_name FROM runs)
+SELECT run_id, seq, task_name, status, occurred_at, 'task' AS category, 'unread' AS state,
+  coalesce(task_name, 'run ' || run_id) || ': ' || CASE status WHEN 'R' THEN 'waiting' WHEN 'I' THEN 'running' WHEN 'X' THEN 'running'
+    WHEN 'S' THEN 'done' WHEN 'E' THEN 'failed' WHEN 'F' THEN 'failed' WHEN 'K' THEN 'killed' ELSE status END AS title
+FROM e LEFT JOIN r USING (run_id)
+"""

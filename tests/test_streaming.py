@@ -22,8 +22,10 @@ from cadence.operators import monitoring, resources
 from cadence.operators import runs as ops
 from cadence.plans import streaming
 from cadence.plans.common import DEFAULT_AS_OF, table
-from cadence.streaming import views
-from tests.compare import rows, same
+from cadence import schemas
+from cadence.sources.versions import current_version
+from cadence.streaming import sinks, views
+from tests.compare import assert_same_rows, duck, rows, same
 
 
 def _split(src_root: str, name: str, parts: int, shuffle: bool, seed: int = 1,
@@ -138,6 +140,59 @@ def test_status_board_equals_board_over_merged_runs(spark, odd):
     assert same(rows(updated.collect()), rows(merged.collect()))
 
 
+def test_alerts_given_once_across_batches_and_restart(spark, odd):
+    folder, paths = _split(odd, "status_events", 4, True)
+    shutil.copyfile(f"{odd}/runs.parquet", f"{folder}/runs.parquet")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(folder, paths[:2])
+    streaming.stream_stage_alerts(spark, folder, state=state, files_per_trigger=1)
+    _land(folder, paths[2:])
+    for p in paths:  # every change is delivered a second time
+        shutil.copyfile(p, f"{folder}/{os.path.basename(p).replace('events-', 'events-again-')}")
+    got = streaming.stream_stage_alerts(spark, folder, state=state, files_per_trigger=1)
+    assert_same_rows(got, duck(odd), streaming.STREAM_STAGE_ALERTS_SQL)
+
+
+def test_keyed_sink_folds_old_batches(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    schema = "k int, v int"
+    for batch in range(8):
+        for _ in range(2 if batch % 3 else 1):  # some batches are replayed
+            sinks.write_keyed(spark.createDataFrame([(batch % 3, batch), (9, batch)], schema), sink, batch, ["k"], every=3)
+        left = sinks.batches(spark, sink, schema)
+        newest = {k: max(b for b in range(batch + 1) if k in (b % 3, 9)) for k in {b % 3 for b in range(batch + 1)} | {9}}
+        assert {tuple(r) for r in sinks.latest_by_key(left, ["k"]).collect()} == set(newest.items())
+        assert left.count() <= 4 + 2 * 3
+    folded = current_version(spark, f"{sink}/_compacted")
+    assert folded.number == 2 and folded.labels == ("6",)
+
+
+def test_board_moves_counts_and_new_window_starts_from_known_changes(spark, tmp_path):
+    runs = spark.createDataFrame(
+        [(i, 1, "t", dt.datetime(2025, 5, 1, i), "R", None, None) for i in range(6)] * 2, schemas.RUNS)
+    source, state, checkpoint = (str(tmp_path / d) for d in ("in", "state", "checkpoint"))
+    at = dt.datetime(2025, 5, 1, 2)
+
+    def arrive(*events):
+        spark.createDataFrame(events, schemas.STATUS_EVENTS).coalesce(1).write.mode("append").parquet(source)
+
+    def board(as_of, radius):
+        changes = views.read_stream(spark, source, schemas.STATUS_EVENTS)
+        views.start_status_board(runs, changes, state, checkpoint, as_of, radius).awaitTermination()
+        return [(r.hour[-2:], r.status, r.cnt, r.total_cnt) for r in views.read_status_board(spark, state, as_of, radius).collect()]
+
+    hour = dt.timedelta(hours=1)
+    arrive((1, 1, "I", at), (5, 1, "I", at), (77, 1, "I", at))
+    assert board(at, hour) == [("01", "I", 1, 1), ("02", "R", 1, 1), ("03", "R", 1, 1)]
+    arrive((1, 2, "F", at + hour), (2, 1, "X", at), (1, 1, "I", at))
+    assert board(at, hour) == [("01", "E", 1, 1), ("02", "I", 1, 1), ("03", "R", 1, 1)]
+    assert board(at + 3 * hour, hour) == [("04", "R", 1, 1), ("05", "I", 1, 1)]  # no new change: a first look
+    arrive((3, 1, "I", at), (5, 2, "S", at + hour))
+    assert board(at + 3 * hour, hour) == [("04", "R", 1, 1), ("05", "S", 1, 1)]
+    arrive((1, 0, "K", at - hour), (3, 2, "R", at + hour))  # the first one is late and changes nothing
+    assert board(at, hour) == [("01", "E", 1, 1), ("02", "I", 1, 1), ("03", "R", 1, 1)]
+
+
 @pytest.mark.parametrize("parts", [3])
 def test_register_stream_equals_batch_registration(spark, odd, parts):
     folder, paths = _split(odd, "api_requests", parts, shuffle=False, sort_by=["received_at", "request_id"])
@@ -167,7 +222,8 @@ def test_register_stream_equals_batch_registration(spark, odd, parts):
 @pytest.mark.parametrize("job, name", [
     (streaming.stream_hourly_status, "runs"), (streaming.stream_ready_runs, "runs"),
     (streaming.stream_current_status, "status_events"), (streaming.stream_host_metrics, "host_samples"),
-    (streaming.stream_status_board, "status_events"), (streaming.stream_register_schedules, "api_requests"),
+    (streaming.stream_status_board, "status_events"), (streaming.stream_stage_alerts, "status_events"),
+    (streaming.stream_register_schedules, "api_requests"),
 ])
 def test_table_stored_as_a_folder_equals_one_file(spark, odd, job, name):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
