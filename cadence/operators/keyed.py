@@ -43,20 +43,37 @@ def delete_by_key(target: DataFrame, keys: DataFrame | str, key: str) -> tuple[D
 def update_by_key(target: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Overwrite ``columns`` (NULL included) of rows whose key has a change; unknown keys are ignored.
 
-    With several changes for one key, the last one in the changes frame's
-    own ``seq`` column wins when it has one.
+    With several changes for one key, the last one in the changes frame's own
+    ``seq`` column wins, and among equals, or without that column, the one with
+    the greatest values in order of ``columns``.
     """
-    if "seq" in changes.columns:
-        latest = changes.groupBy(key).agg(F.max_by(F.struct(*columns), F.col("seq")).alias("_c"))
-    else:
-        latest = changes.groupBy(key).agg(F.first(F.struct(*columns)).alias("_c"))
-    joined = target.join(latest.withColumn("_hit", F.lit(True)), key, "left")
-    hit = F.col("_hit").isNotNull()
+    change = F.struct(*columns)
+    latest = changes.groupBy(key).agg(F.max(F.struct("seq", change.alias("_c")) if "seq" in changes.columns else F.struct(change.alias("_c"))).alias("_l"))
+    joined = target.join(latest.select(key, "_l._c"), key, "left")
+    hit = F.col("_c").isNotNull()
     out = [F.when(hit, F.col(f"_c.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
            for c in target.columns]
     return joined.select(*out)
 
 
+def patch_by_key(target: DataFrame, patches: DataFrame, key: str, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Apply partial updates in the order of ``order_by``; each overwrites only the columns it names.
+
+    A patch lists the columns it names in ``named``: a named column takes the
+    patch's value, NULL included, and any other stays as it is. A row can so
+    end with values from several patches. Every row of ``target`` with the key
+    is patched, and none is added. Per column, the last value is found with a
+    partial aggregate, so a key patched very often is folded map-side.
+    """
+    order = F.struct(*order_by)
+    last = patches.groupBy(key).agg(*(
+        F.max_by(F.struct(F.col(c).alias("value")), F.when(F.array_contains("named", c), order)).alias(f"_{c}") for c in columns))
+    joined = target.join(last, key, "left")
+    return joined.select(*(
+        F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.value")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+        for c in target.columns))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """One row per key holding, for each column, its first non-NULL value in ``order_by`` order."""
     others = [c for c in df.columns if c not in keys]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadence.functions import rules
 from cadence.functions.timefmt import SECOND_PATTERN, ts_lit
 from cadence.operators import ids
+from cadence.operators.keyed import patch_by_key
 from cadence.operators.recurrence import expand_schedules
 from cadence.operators.runs import RUN_COLUMNS, distinct_runs
 from cadence.session import new_output_dir
@@ -48,6 +49,16 @@ MAX_LENGTHS = {
     "lastchanger": 40,
 }
 
+# Request key -> cron-task column, for the fields an update may name.
+CRON_FIELDS = {
+    "startconfition": "cron",
+    "taskcontents": "command",
+    "requestor": "requestor",
+    "modifier": "modifier",
+    "result": "result",
+    "useyn": "use_flag",
+}
+
 _DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -317,3 +328,18 @@ def create_cron_tasks(cron_tasks: DataFrame, valid: DataFrame, as_of) -> tuple[D
         F.coalesce(F.upper(F.col("useyn")), F.lit("Y")).alias("use_flag"),
     )
     return outcomes, rows
+
+
+def update_cron_tasks(cron_tasks: DataFrame, api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(next table, requests that name no task) after partial updates to cron tasks by exact name.
+
+    A request changes the fields that its body names, JSON null included, and
+    every request for a task sets its ``updated_at``.
+    """
+    usable = parse_requests(api_requests.filter(F.col("endpoint") == CRON_ENDPOINT), with_keys=True).filter("body_ok")
+    named = F.array_compact(F.array(F.lit("updated_at"), *(F.when(F.array_contains("keys", k), F.lit(c)) for k, c in CRON_FIELDS.items())))
+    patches = usable.select(
+        "request_id", "received_at", F.col("taskname").alias("task_name"), F.col("received_at").alias("updated_at"), named.alias("named"),
+        *((F.upper(k) if k == "useyn" else F.col(k)).alias(c) for k, c in CRON_FIELDS.items()))
+    unknown = patches.join(cron_tasks.select("task_name"), "task_name", "left_anti").select("request_id", "received_at", "task_name")
+    return patch_by_key(cron_tasks, patches, "task_name", [*CRON_FIELDS.values(), "updated_at"], ["received_at", "request_id"]), unknown

@@ -272,3 +272,17 @@ def reconcile_with_executions(runs: DataFrame, status_events: DataFrame, executi
     return planned.join(executed, "run_id", "full").select(
         "run_id", F.coalesce("_task", "task_name").alias("task_name"), "run_status", "execution_status",
         problem.alias("problem")).where("problem is not null")
+
+
+def split_finished(runs: DataFrame, status_events: DataFrame, as_of, keep_days: int = 30) -> tuple[DataFrame, DataFrame]:
+    """(runs to archive, runs to keep): finished runs launched over ``keep_days`` days before ``as_of`` leave the table.
+
+    Archived runs take the status and time of their latest change; the others stay as stored.
+    """
+    latest = latest_events(status_events).select("run_id", F.col("status").alias("_status"), F.col("changed_at").alias("_at"))
+    current = canonical_status(F.when(F.col("_at").isNotNull(), F.col("_status")).otherwise(F.col("status")))
+    known = distinct_runs(runs).join(latest, "run_id", "left").withColumn("_current", current)
+    oldest = ts_lit(to_datetime(as_of) - dt.timedelta(days=keep_days))
+    old = F.coalesce(F.col("_current").isin("S", "E", "K") & (F.col("scheduled_at") < oldest), F.lit(False))
+    archived = known.where(old).withColumns({"status": F.col("_current"), "updated_at": F.coalesce("_at", "updated_at")})
+    return archived.select(*RUN_COLUMNS), known.where(~old).select(*RUN_COLUMNS)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import cron, kpis, monitoring, recurrence, requests, resources, runs, streaming, worklists
+from cadence.plans import cron, kpis, monitoring, recurrence, requests, resources, runs, series, streaming, worklists
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "hourly_status_board": monitoring.hourly_status_board,
@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "create_cron_tasks": requests.create_cron_tasks,
     "upsert_schedules": requests.upsert_schedules,
     "register_schedules": requests.register_schedules,
+    "update_cron_tasks": requests.update_cron_tasks,
     "schedule_change_log": requests.schedule_change_log,
     "classify_requests": requests.classify_requests,
     "duplicate_schedule_names": requests.duplicate_schedule_names,
@@ -59,6 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "lookup_run": runs.lookup_run,
     "export_runs_json": runs.export_runs_json,
     "list_runs": runs.list_runs,
+    "archive_runs": runs.archive_runs,
     "due_jobs": runs.due_jobs,
     "next_run_time": runs.next_run_time,
     "refresh_job_store": cron.refresh_job_store,
@@ -72,6 +74,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "host_cpu_hourly": resources.host_cpu_hourly,
     "daily_network_traffic": resources.daily_network_traffic,
     "search_processes": resources.search_processes,
+    "fill_host_samples": series.fill_host_samples,
+    "host_outages": series.host_outages,
+    "execution_resource_peaks": series.execution_resource_peaks,
+    "failure_streaks": series.failure_streaks,
+    "disk_full_forecast": series.disk_full_forecast,
+    "status_timeline": series.status_timeline,
     "work_item_list": worklists.work_item_list,
     "open_item_calendar": worklists.open_item_calendar,
     "calendar_window": worklists.calendar_window,
@@ -84,6 +92,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stream_host_metrics": streaming.stream_host_metrics,
     "stream_status_board": streaming.stream_status_board,
     "stream_register_schedules": streaming.stream_register_schedules,
+    "stream_stage_alerts": streaming.stream_stage_alerts,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import maintenance as mt
-from cadence.plans.common import DEFAULT_AS_OF, table
+from cadence.plans.common import DEFAULT_AS_OF, table, utc
 from cadence.plans.recurrence import launches_sql
 from cadence.schemas import REQUEST_FIELDS
 from cadence.session import new_output_dir
@@ -298,3 +298,30 @@ SELECT task_name, count(*) AS rule_count, list_sort(list(schedule_id)) AS schedu
        count(DISTINCT (start_date, end_date, start_time, frequency, months, weekdays, days_of_month)) > 1 AS differing
 FROM schedules GROUP BY task_name HAVING count(*) > 1
 """
+
+
+def update_cron_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """The next cron-task table after partial updates, written with a report of requests for unknown tasks."""
+    updated, unknown = mt.update_cron_tasks(table(spark, root, "cron_tasks"), table(spark, root, "api_requests"))
+    out = new_output_dir(spark, "update_cron_tasks")
+    unknown.write.parquet(out + "/unknown_tasks")
+    return write_table(updated, out + "/cron_tasks")
+
+
+_PATCHED_SQL = ",\n  ".join(
+    f"arg_max({{'v': {f'upper({k})' if k == 'useyn' else k}}}, (received_at, request_id)) FILTER (list_contains(keys, '{k}')) AS p_{c}"
+    for k, c in mt.CRON_FIELDS.items())
+
+UPDATE_CRON_TASKS_SQL = f"""
+WITH p AS (
+  SELECT taskname, max(received_at) AS touched_at,
+  {_PATCHED_SQL}
+  FROM ({PARSED_REQUESTS_SQL}) r
+  JOIN (SELECT request_id, json_keys(CASE WHEN json_valid(trim(body, ' \t\n\r')) THEN trim(body, ' \t\n\r') END) AS keys FROM api_requests) k USING (request_id)
+  WHERE body_ok AND endpoint = '/cron/tasks' GROUP BY taskname
+)
+SELECT t.task_name, {", ".join(f"CASE WHEN p_{c} IS NULL THEN t.{c} ELSE p_{c}.v END AS {c}" for c in list(mt.CRON_FIELDS.values())[:-1])},
+  {utc('t.created_at')} AS created_at, coalesce(touched_at, {utc('t.updated_at')}) AS updated_at,
+  CASE WHEN p_use_flag IS NULL THEN t.use_flag ELSE p_use_flag.v END AS use_flag
+FROM cron_tasks t LEFT JOIN p ON p.taskname = t.task_name
+"""

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence import schemas
 from cadence.functions.timefmt import to_datetime, ts_lit
 from cadence.operators import runs as ops
 from cadence.operators import search
@@ -17,6 +18,7 @@ from cadence.session import new_output_dir
 from cadence.sources.files import path_exists
 from cadence.sources.sinks import export_csv, write_json_lines
 from cadence.sources.tables import write_partitioned, write_table
+from cadence.sources.versions import current_version, publish, read_version
 
 RUN_COLUMNS = ", ".join(ops.RUN_COLUMNS)
 RUNS_UTC_SQL = (
@@ -321,3 +323,39 @@ UNION ALL
 SELECT p.run_id, p.task_name, p.code, x.code, 'status_differs'
 FROM p JOIN x USING (run_id) WHERE p.code IS DISTINCT FROM x.code OR p.code IS NULL
 """
+
+
+def archive_runs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, keep_days: int = 30, tables: str | None = None) -> DataFrame:
+    """Move old finished runs into the archive, publish the smaller run table, and return the archive.
+
+    ``tables`` is a folder with two versioned tables, ``runs`` and ``archive``;
+    the first call fills ``runs`` from ``root``. The archive grows before the
+    run table shrinks, and a run that is there already is not added again, so a
+    repeat after a failure completes the move. If another job has changed the
+    run table meanwhile, ``VersionConflict`` is raised and that job's version
+    stays; calling again then works on it.
+    """
+    folder = tables or new_output_dir(spark, "archive_runs")
+    current, archive = f"{folder}/runs", f"{folder}/archive"
+    base = current_version(spark, current)
+    if not base.number:
+        base = publish(ops.distinct_runs(table(spark, root, "runs")), current, base)
+    runs = read_version(spark, current, schemas.RUNS, base)
+    archived, kept = ops.split_finished(runs, table(spark, root, "status_events"), as_of, keep_days)
+    before = current_version(spark, archive)
+    known = read_version(spark, archive, schemas.RUNS, before).select("run_id")
+    publish(archived.join(known, "run_id", "left_anti"), archive, before, append=True)
+    publish(kept, current, base)
+    return read_version(spark, archive, schemas.RUNS)
+
+
+ARCHIVE_RUNS_SQL = f"""
+WITH r AS ({RUNS_UTC_SQL}), e AS ({LATEST_EVENTS_SQL}),
+c AS (
+  SELECT r.* EXCLUDE (status, updated_at), {canonical_sql('CASE WHEN e.run_id IS NULL THEN r.status ELSE e.status END')} AS status,
+         coalesce({utc('e.changed_at')}, r.updated_at) AS updated_at
+  FROM r LEFT JOIN e USING (run_id)
+)
+SELECT run_id, schedule_id, task_name, scheduled_at, status, created_at, updated_at
+FROM c WHERE status IN ('S', 'E', 'K') AND scheduled_at < TIMESTAMP '2025-04-03 00:00:00'
+"""

@@ -99,6 +99,10 @@ WORK_ITEMS = _struct(
     "start_date DATE, due_date DATE"
 )
 
+PLACEMENTS = _struct("run_id BIGINT, host STRING")
+
+AGENT_REPORTS = _struct("host STRING, reported_at TIMESTAMP, pid BIGINT, cpu_pct DOUBLE, rss_bytes BIGINT")
+
 SCHEDULE_LOG = _struct(
     "logged_at TIMESTAMP, schedule_id BIGINT, task_name STRING, start_date DATE, end_date DATE, "
     "start_time STRING, frequency STRING, months STRING, weekdays STRING, days_of_month STRING, "
@@ -127,4 +131,6 @@ TABLES = {
     "disk_samples": DISK_SAMPLES,
     "notifications": NOTIFICATIONS,
     "work_items": WORK_ITEMS,
+    "placements": PLACEMENTS,
+    "agent_reports": AGENT_REPORTS,
 }

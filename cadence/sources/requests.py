@@ -23,8 +23,12 @@ BARE_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)
 NULL_BODY, EMPTY_BODY, NOT_AN_OBJECT = "null_body", "empty_body", "not_a_json_object"
 
 
-def parse_requests(api_requests: DataFrame) -> DataFrame:
-    """Every request with ``body_ok``, a ``reason`` when not, and the typed fields."""
+def parse_requests(api_requests: DataFrame, with_keys: bool = False) -> DataFrame:
+    """Every request with ``body_ok``, a ``reason`` when not, and the typed fields.
+
+    ``with_keys`` adds ``keys``, the keys of a usable body: a key that is JSON
+    null is among them, an absent one is not.
+    """
     body = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
     is_object = F.coalesce(
         (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
@@ -43,11 +47,13 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
         "request_id", "received_at", "endpoint", is_object.alias("body_ok"), reason.alias("reason"),
         F.when(is_object, F.from_json(body, BODY_SCHEMA)).alias("_plain"),
         F.when(is_object, F.from_json(quoted, BODY_SCHEMA)).alias("_fields"),
+        *([F.when(is_object, F.json_object_keys(body)).alias("keys")] if with_keys else []),
     )
     return parsed.select(
         "request_id", "received_at", "endpoint", "body_ok", "reason",
         *[F.when(F.col(f"_plain.{k}").rlike(r"^[\[{]"), F.col(f"_plain.{k}")).otherwise(F.col(f"_fields.{k}")).alias(k)
           for k in REQUEST_FIELDS],
+        *(["keys"] if with_keys else []),
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.plans import cron, kpis, monitoring, recurrence, requests, resources, runs, streaming, worklists
+from cadence.plans import cron, kpis, monitoring, recurrence, requests, resources, runs, series, streaming, worklists
 from tests.compare import assert_same_rows, duck
 
 JOBS = [
@@ -78,6 +78,15 @@ JOBS = [
     (worklists.calendar_window, worklists.CALENDAR_WINDOW_SQL),
     (worklists.notification_feed, worklists.NOTIFICATION_FEED_SQL),
     (worklists.daily_notification_counts, worklists.DAILY_NOTIFICATION_COUNTS_SQL),
+    (requests.update_cron_tasks, requests.UPDATE_CRON_TASKS_SQL),
+    (runs.archive_runs, runs.ARCHIVE_RUNS_SQL),
+    (series.fill_host_samples, series.FILL_HOST_SAMPLES_SQL),
+    (series.host_outages, series.HOST_OUTAGES_SQL),
+    (series.execution_resource_peaks, series.EXECUTION_RESOURCE_PEAKS_SQL),
+    (series.failure_streaks, series.FAILURE_STREAKS_SQL),
+    (series.disk_full_forecast, series.DISK_FULL_FORECAST_SQL),
+    (series.status_timeline, series.STATUS_TIMELINE_SQL),
+    (streaming.stream_stage_alerts, streaming.STREAM_STAGE_ALERTS_SQL),
     (streaming.stream_hourly_status, streaming.STREAM_HOURLY_STATUS_SQL),
     (streaming.stream_current_status, streaming.STREAM_CURRENT_STATUS_SQL),
     (streaming.stream_ready_runs, streaming.STREAM_READY_RUNS_SQL),
