@@ -19,6 +19,7 @@ an empty result.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ from cadence.llm.common import written
 BLANKS = b" \t\n\v\f\r"
 #: Text that a trie may hold before it is emptied; a task needs about three times as much memory.
 TRIE_BYTES = 64 << 20
+#: Text in a batch that a task hands on, about.
+BATCH_BYTES = 16 << 20
 
 
 class PatriciaTrie:
@@ -89,28 +92,37 @@ def _order(length: int, doc_id: int | None, row: int) -> tuple:
 def _fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold the copies inside one task; the first row of each text carries the text itself."""
     base, row = TaskContext.get().partitionId() << 40, 0
+    # A group is its best row, its number of rows, its text and the text's hash: once, however many copies there are.
     trie, rows = PatriciaTrie(), []
 
     def fold() -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(rows), 4096):
-            part = rows[at:at + 4096]
+        start = size = 0
+        for at, (me, _, group) in enumerate(rows, 1):
+            size += len(group[2]) if group[0][3] == me else 0
+            if at < len(rows) and at - start < 4096 and size < BATCH_BYTES:
+                continue
+            part, start, size = rows[start:at], at, 0
             yield pa.RecordBatch.from_pydict({
                 "row": pa.array([r for r, *_ in part], pa.int64()),
-                "id": pa.array([i for _, i, *_ in part], pa.int64()),
-                "digest": pa.array([d for _, _, d, _, _ in part], pa.string()),
-                "first": pa.array([g[0][3] for *_, g, _ in part], pa.int64()),
-                "length": pa.array([-g[0][0] for *_, g, _ in part], pa.int64()),
-                "copies": pa.array([g[1] for *_, g, _ in part], pa.int64()),
-                "text": pa.array([k if g[0][3] == r else None for r, _, _, g, k in part], pa.binary()),
+                "id": pa.array([i for _, i, _ in part], pa.int64()),
+                "digest": pa.array([g[3] for *_, g in part], pa.string()),
+                "first": pa.array([g[0][3] for *_, g in part], pa.int64()),
+                "length": pa.array([-g[0][0] for *_, g in part], pa.int64()),
+                "copies": pa.array([g[1] for *_, g in part], pa.int64()),
+                "text": pa.array([g[2] if g[0][3] == r else None for r, _, g in part], pa.binary()),
             })
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for at in range(batch.num_rows):
+            doc_id, text = batch.column(0)[at].as_py(), batch.column(1)[at].as_py()
             key, me = normalised(text), base + row
             best = _order(len(text or ""), doc_id, me)
-            group = trie.setdefault(key, [best, 0])
+            fresh = [best, 0, key, None]
+            group = trie.setdefault(key, fresh)
+            if group is fresh:
+                group[3] = hashlib.sha256(key).hexdigest()
             group[0], group[1] = min(group[0], best), group[1] + 1
-            rows.append((me, doc_id, hashlib.sha256(key).hexdigest(), group, key))
+            rows.append((me, doc_id, group))
             row += 1
         if trie.held >= TRIE_BYTES or len(rows) >= 200_000:
             yield from fold()
@@ -180,7 +192,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def _keep_best(batches: Iterator[pa.RecordBatch], sorted_rows: bool) -> Iterator[pa.RecordBatch]:
     """The best row of every text, whole; ``sorted_rows``: all rows of a text follow each other by (bytes, digest)."""
     trie, kept, last, row = PatriciaTrie(), [], None, 0
+    # Of each batch only the rows that are still the best of their text are held.
     held: dict[int, pa.RecordBatch] = {}
+    alive: Counter = Counter()
 
     def best_rows() -> Iterator[pa.RecordBatch]:
         by_batch: dict[int, list[int]] = {}
@@ -190,25 +204,38 @@ def _keep_best(batches: Iterator[pa.RecordBatch], sorted_rows: bool) -> Iterator
             yield held[where].take(pa.array(sorted(ats)))
 
     for number, batch in enumerate(batches):
-        held[number] = batch
-        ids = batch.column(batch.schema.get_field_index("id")).to_pylist()
-        texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-        digests = batch.column(batch.schema.get_field_index("digest")).to_pylist()
-        for at, (doc_id, text, digest) in enumerate(zip(ids, texts, digests)):
+        held[number], won = batch, []
+        id_at, text_at, digest_at = (batch.schema.get_field_index(c) for c in ("id", "text", "digest"))
+        for at in range(batch.num_rows):
+            doc_id, text, digest = (batch.column(c)[at].as_py() for c in (id_at, text_at, digest_at))
             if sorted_rows and trie.held >= TRIE_BYTES and digest != last:
                 yield from best_rows()
-                trie, kept, held = PatriciaTrie(), [], {number: batch}
+                trie, kept, won, held = PatriciaTrie(), [], [], {number: batch}
+                alive.clear()
             last = digest
             fresh = [_order(len(text or ""), doc_id, row), number, at]
             group = trie.setdefault(normalised(text), fresh)
             if group is fresh:
                 kept.append(group)
+                won.append(group)
             elif fresh[0] < group[0]:
+                if group[1] != number:
+                    won.append(group)
+                    alive[group[1]] -= 1
+                    if not alive[group[1]]:
+                        del held[group[1]]
                 group[:] = fresh
             row += 1
         if not sorted_rows and trie.held >= TRIE_BYTES:
             yield from best_rows()
             trie, kept, held = PatriciaTrie(), [], {}
+            alive.clear()
+        elif won:
+            held[number], alive[number] = batch.take(pa.array([at for *_, at in won])), len(won)
+            for at, group in enumerate(won):
+                group[2] = at
+        else:
+            del held[number]
     yield from best_rows()
 
 

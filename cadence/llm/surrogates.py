@@ -1,8 +1,10 @@
 """Personal data replaced by keyed surrogates that keep type, format and identity.
 
 E-mail and IP addresses, phone, card and account numbers, social security
-numbers and names after a form of address are found in whole texts. Each
-distinct entity gets one surrogate, derived from a secret key: digits become
+numbers and names are found in whole texts. A form of address tells a name; from
+then on each of its words is replaced wherever it stands in that text, with or
+without the form of address, before or after it. Each distinct entity, and each
+word of a name, gets one surrogate, derived from a secret key: digits become
 digits, letters become letters of the same case and script, and separators
 stay. Names keep a masculine or feminine ending as their form of address asks,
 card numbers a valid check digit, and e-mail addresses their top-level domain.
@@ -53,11 +55,26 @@ KINDS = {
     "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|(?<=\+[0-9 .-]{1,5})[0-9]{2,4}[ .-]?)[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![\p{L}\p{N}])|" + NATIONAL,
     "card": r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "name": r"(?<![\p{L}\p{N}])(?:" + "|".join(MASCULINE + FEMININE) + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
 ENTITY = "|".join(KINDS.values())
-# Letters of each script: the whole alphabet, and the vowels that end feminine names in it.
-SCRIPTS = {"Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω"}
+# A word of a name: a capital or a letter of a script without capitals, then more letters; not the 's after it.
+NAME_WORD = r"[\p{Lu}\p{Lo}](?:[\p{L}\p{M}]|['’-](?=\p{L})(?!s(?!\p{L})))+"
+#: A form of address, initials, and one or two words, which are group 1.
+ADDRESSED = r"(?<![\p{L}\p{N}])(?:" + "|".join(MASCULINE + FEMININE) + rf")\.? (?:\p{{Lu}}\. ?)*({NAME_WORD}(?: (?:\p{{Lu}}\. ?)*{NAME_WORD})?)"
+
+
+def _letters_from(first: int, last: int) -> str:
+    return "".join(map(chr, range(first, last + 1)))
+
+
+# Small letters of each script from which surrogates are made; letters of all other scripts become Latin ones.
+SCRIPTS = {
+    "Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω",
+    "Armenian": _letters_from(0x561, 0x586), "Georgian": _letters_from(0x10D0, 0x10F0), "Hebrew": _letters_from(0x5D0, 0x5EA),
+    "Arabic": _letters_from(0x641, 0x64A), "Devanagari": _letters_from(0x915, 0x939), "Thai": _letters_from(0xE01, 0xE2E),
+    "Hiragana": _letters_from(0x304B, 0x3062), "Katakana": _letters_from(0x30AB, 0x30C2), "Hangul": _letters_from(0xAC00, 0xAEFF),
+    "Han": _letters_from(0x4E00, 0x50FF),
+}
 FEMALE_END = {"Latin": "a", "Cyrillic": "а", "Greek": "α"}
 MALE_END = {"Latin": "n", "Cyrillic": "н", "Greek": "ς"}
 #: Turns in which surrogates that clash are derived anew at their old length.
@@ -66,15 +83,14 @@ SAME_LENGTH = 7
 
 def _kind(entity: Column) -> Column:
     kind = F.lit("name")
-    for name, pattern in reversed([(k, p) for k, p in KINDS.items() if k != "name"]):
+    for name, pattern in reversed(KINDS.items()):
         kind = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
 
 def _canonical(entity: Column, kind: Column) -> Column:
     """What all spellings of an entity have in common: lower-case letters and digits (IP addresses keep their dots)."""
-    title = r"^(?:" + "|".join(MASCULINE + FEMININE) + r")\.? "
-    bare = F.regexp_replace(F.lower(F.regexp_replace(entity, title, "")), r"[^\p{L}\p{N}]", "")
+    bare = F.regexp_replace(F.lower(entity), r"[^\p{L}\p{N}]", "")
     return F.when(kind.isin("ip", "email"), F.lower(entity)).otherwise(bare)
 
 
@@ -84,13 +100,13 @@ def _letters(value: Column, key: str, turn: Column) -> Column:
 
     def one(c: Column, i: Column) -> Column:
         # Longer values than the hash take further hashes, numbered by position.
-        part = F.when(i < 64, F.substring(stream, i * 2 + 1, 2)).otherwise(
-            F.substring(F.sha2(F.concat_ws("\x1f", stream, i), 256), 1, 2))
+        part = F.when(i < 63, F.substring(stream, i * 2 + 1, 4)).otherwise(
+            F.substring(F.sha2(F.concat_ws("\x1f", stream, i), 256), 1, 4))
         number = F.conv(part, 16, 10).cast("int")
         new = F.when(c.rlike("^[0-9]$"), (number % 10).cast("string"))
         for script, alphabet in SCRIPTS.items():
             new = new.when(c.rlike(rf"^\p{{Is{script}}}$"), F.substring(F.lit(alphabet), number % len(alphabet) + 1, 1))
-        return new.otherwise(c)
+        return new.when(c.rlike(r"^\p{L}$"), F.substring(F.lit(SCRIPTS["Latin"]), number % 26 + 1, 1)).otherwise(c)
 
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
@@ -125,13 +141,11 @@ def _surrogate(kind: Column, value: Column, gender: Column, key: str, turn: Colu
 
 
 def _spelled(entity: Column, kind: Column, new: Column) -> Column:
-    """The canonical surrogate in the spelling of ``entity``: its case, separators and form of address.
+    """The canonical surrogate in the spelling of ``entity``: its case and separators.
 
     What a longer surrogate has left is appended.
     """
-    title = F.when(kind == "name", F.regexp_extract(
-        entity, r"^(?:" + "|".join(MASCULINE + FEMININE) + r")\.? ", 0)).otherwise(F.lit(""))
-    old = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), "")
+    old = F.split(entity, "")
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
 
     def pour(a: Column, c: Column) -> Column:
@@ -145,8 +159,7 @@ def _spelled(entity: Column, kind: Column, new: Column) -> Column:
         left = F.substring(new, a.at, F.length(new))
         return F.concat(a.text, F.when(entity.rlike(r"\p{Lu}\P{L}*$"), F.upper(left)).otherwise(left))
 
-    poured = F.concat(title, F.aggregate(old, start, pour, rest))
-    return F.when(kind.isin("ip", "email"), new).otherwise(poured)
+    return F.when(kind.isin("ip", "email"), new).otherwise(F.aggregate(old, start, pour, rest))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -170,25 +183,39 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         table = written(table.join(again, ["kind", "value"], "left_anti").unionByName(derived(again, turn)), "surrogates")
 
 
+def _with_names(names: Column) -> Column:
+    """The pattern of all entities of a text in which ``names`` are the words of names."""
+    # The longest word first: of Anna and Anna-Lena the longer one is meant where both fit.
+    words = F.array_join(F.array_sort(names, lambda a, b: F.length(b) - F.length(a)), "|")
+    return F.when(F.size(names) > 0, F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{N}])"))).otherwise(ENTITY)
+
+
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with surrogates for all entities in ``text_col``, plus ``n_entities``, how many were replaced."""
+    """``docs`` with surrogates for all entities in ``text_col``, plus ``n_entities``, how many were replaced.
+
+    Each word of a name counts as an entity.
+    """
     text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
-    rows = docs.select(F.struct("*").alias("doc"))
-    hits = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("people", F.regexp_extract_all(text, F.lit(ADDRESSED), F.lit(0)))
+    # Initials have one letter and need no surrogate.
+    names = F.array_distinct(F.flatten(F.transform("people", lambda p: F.regexp_extract_all(
+        F.regexp_extract(p, ADDRESSED, 1), F.lit(NAME_WORD), F.lit(0)))))
+    rows = rows.withColumn("names", F.when(F.size("people") > 0, names).otherwise(F.array().cast("array<string>")))
+    hits = F.regexp_extract_all(text, _with_names(F.col("names")), F.lit(0))
     split = written(rows.withColumn("hits", hits).select(
-        F.monotonically_increasing_id().alias("row"), "doc", F.when(F.size("hits") > 0, F.col("hits")).alias("hits")), "entities")
-    found = split.where("hits is not null").select("row", F.posexplode("hits").alias("at", "entity"))
+        F.monotonically_increasing_id().alias("row"), "doc", "people", "names", F.when(F.size("hits") > 0, F.col("hits")).alias("hits")), "entities")
+    found = split.where("hits is not null").select("row", "people", F.posexplode("hits").alias("at", "entity"))
     found = found.withColumn("kind", _kind(F.col("entity"))).withColumn("value", _canonical(F.col("entity"), F.col("kind")))
-    feminine = F.col("entity").rlike(r"^(?:" + "|".join(FEMININE) + r")\b")
+    feminine = F.exists("people", lambda p: p.rlike(r"^(?:" + "|".join(FEMININE) + r")\b") & p.contains(F.col("entity")))
     gender = F.when(F.col("kind") == "name", F.when(feminine, "f").otherwise("m")).otherwise("")
-    found = written(found.withColumn("gender", gender), "mentions")
+    found = written(found.withColumn("gender", gender).drop("people"), "mentions")
     table = surrogate_table(found.groupBy("kind", "value").agg(F.min("gender").alias("gender")), key)
     new = (
         found.join(table.select("kind", "value", "surrogate"), ["kind", "value"])
         .select("row", F.struct("at", _spelled(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new")).alias("m"))
         .groupBy("row").agg(F.sort_array(F.collect_list("m")).alias("m"))
     )
-    gaps = F.split(text, ENTITY, -1)
+    gaps = F.split(text, _with_names(F.col("names")), -1)
     rebuilt = F.array_join(F.transform(gaps, lambda g, i: F.concat(g, F.coalesce(F.get("m", i).new, F.lit("")))), "")
     whole = split.where("hits is null").select("doc", F.lit(0).alias("n_entities"))
     changed = split.where("hits is not null").join(new, "row").select(

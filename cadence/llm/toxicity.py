@@ -9,8 +9,9 @@ A word that begins with a term is a hit; a word one edit away from a whole
 longer term is a misspelled hit, whose weight comes from how often such words
 occur in toxic and in other texts.
 
-Around each hit a window of text tells abuse from quotation: a hit between
-quotation marks, or after a verb of reporting, weighs less. The score is the
+Around each hit, the quotation it stands in or a window of text before it tells
+abuse from quotation: a hit between quotation marks that belong together, or
+after a verb of reporting, weighs less. The score is the
 chance that at least one hit is abuse, if hits were independent.
 
 A null, empty or very short text without hits scores 0. Rows may repeat and ids
@@ -39,14 +40,16 @@ from cadence.llm.ngram_join import shingles
 SAMPLE = 12_000
 #: Letters of the word beginnings that are counted, and from which on a term may be misspelled.
 SHORTEST, LONGEST, FUZZY = 3, 12, 5
-#: Terms in the lexicon, at most; those in most toxic texts go first.
-TERMS = 2_000
-#: Characters around a hit that may hold its quotation marks or a verb of reporting, and the weight left to a quoted hit.
+#: Characters before a hit that may hold a verb of reporting, and the weight left to a quoted hit.
 WINDOW, QUOTED = 60, 0.25
 WORDS = re.compile(r"[^\W\d_]+").findall
 # Verbs that introduce somebody else's words.
 REPORTING = re.compile(r"\b(?:said|says|wrote|writes|called|quoted|quotes|reported|reports)\b[^.!?]*$")
-OPENING, CLOSING = "\"“„«‘", "\"”“»’"
+# Whole quotations inside one paragraph. An apostrophe stands between letters or after one, so only ‘ opens what ’ can close.
+_MORE = r"|\n(?!\s*\n)"
+QUOTATION = re.compile("|".join((
+    rf'(?<!\d)"(?:[^"\n]{_MORE})*+"', rf"“(?:[^“”\n]{_MORE})*+”", rf"„(?:[^“”„\n]{_MORE})*+[“”]", rf"«(?:[^«»\n]{_MORE})*+»",
+    rf"»(?:[^«»\n]{_MORE})*+«", rf"‘(?:[^‘’\n]|’(?=\w){_MORE})*+’")))
 
 
 class LexiconAutomaton:
@@ -155,7 +158,7 @@ def choose_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_c
         while best := max((w for w in longer.get(word, ()) if good[w] >= 0.9 * good[word]), key=good.get, default=""):
             word = best
         terms.append(word)
-    return sorted(terms, key=lambda w: (-good[w], w))[:TERMS]
+    return sorted(terms, key=lambda w: (-good[w], w))
 
 
 def _one_of_each(texts: DataFrame) -> DataFrame:
@@ -243,12 +246,14 @@ def text_scorer(lexicon: dict[str, tuple[float, float]]):
                 clean.add(word)
         if not found:
             return 0.0
-        calm = 1.0
+        calm, quotations = 1.0, QUOTATION.finditer(low)
+        quotation = next(quotations, None)
         for m in re.finditer(r"[^\W\d_]+", low):
             if m[0] in found:
-                before, after = low[max(0, m.start() - WINDOW):m.start()], low[m.end():m.end() + WINDOW]
-                inside = sum(before.count(q) for q in set(OPENING)) % 2 == 1 and any(q in after for q in CLOSING)
-                calm *= 1 - found[m[0]] * (QUOTED if inside or REPORTING.search(before) else 1)
+                while quotation and quotation.end() <= m.start():
+                    quotation = next(quotations, None)
+                inside = quotation is not None and quotation.start() < m.start()
+                calm *= 1 - found[m[0]] * (QUOTED if inside or REPORTING.search(low, max(0, m.start() - WINDOW), m.start()) else 1)
         return 1 - calm
     return score
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from cadence.llm import embedding_dedup, exact_dedup, ngram_join
 from cadence.llm.graph import connected_components
@@ -42,6 +44,29 @@ def test_exact_copies_of_odd_rows(docs, none):
     assert exact_dedup.exact_copies(none).count() == exact_dedup.drop_copies(none).count() == 0
 
 
+def test_memory_does_not_grow_with_the_number_of_copies(monkeypatch):
+    monkeypatch.setattr(exact_dedup, "TaskContext", type("Task", (), {"get": staticmethod(lambda: type("T", (), {"partitionId": lambda self: 0})())}))
+    text = "x" * 100_000
+
+    def peak(fold, columns, copies):
+        """Most bytes held at once while ``copies`` rows of one text pass in batches of 20."""
+        def batches():
+            for start in range(0, copies, 20):
+                rows = {"id": list(range(start, start + 20)), "text": [text] * 20, "digest": [7] * 20}
+                yield pa.RecordBatch.from_pydict({c: rows[c] for c in columns})
+        tracemalloc.start()
+        before, most = pa.total_allocated_bytes(), 0
+        found = fold(b for b in batches() if not (most := max(most, pa.total_allocated_bytes() - before)) < 0)
+        assert sum(b.num_rows for b in found) in (1, copies)
+        most += tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    keep = lambda sorted_rows: lambda batches: exact_dedup._keep_best(batches, sorted_rows)
+    for fold, columns in ((exact_dedup._fold_rows, ["id", "text"]), (keep(True), ["id", "text", "digest"]), (keep(False), ["id", "text", "digest"])):
+        assert peak(fold, columns, 1200) < 1.3 * peak(fold, columns, 200) + 1_000_000
+
+
 def brute_sets(rows, words):
     for doc_id, text in rows:
         split = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
