@@ -94,9 +94,20 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def token_batches(documents: DataFrame, ranks_file: str | None = None, with_text: bool = False) -> DataFrame:
+    """Every document's place in a batch of texts with a similar number of tokens.
+
+    ``ranks_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    counted = packing.count_tokens(documents.select("doc_id", "text"), ranks_file).select("doc.*", "n_tokens")
+    return packing.length_batches(counted, length_col="n_tokens", with_text=with_text)
+
+
 def document_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in a batch of texts of similar length."""
-    return packing.length_batches(read_table(spark, root, "documents"))
+    """The place of every document in length-bucketed batches."""
+    return token_batches(read_table(spark, root, "documents"))
 
 
 def document_subwords(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:

@@ -46,10 +46,12 @@ from pyspark.sql import functions as F
 #: Ids that fill a block; a longer text makes a longer one.
 BLOCK_IDS = 1 << 20
 #: Uses that a pair needs to get a rule, and the share of symbols that a further pass has to save.
-USES, GAIN = 8, 0.01
+USES, GAIN = 8, 0.02
 #: Words whose ids a Python worker remembers.
 REMEMBERED = 1_500_000
 _SLOTS = 20
+# Marks that end the token before them.
+MARKS = ".,;:!?#$%&*"
 
 FILES = ("part int, block int, start bigint, n_ids bigint, vocabulary int, doc_ids array<bigint>, ends array<bigint>, "
          "rules binary, lengths binary, symbols binary")
@@ -194,7 +196,7 @@ class WordEncoder(dict):
         self.vocabulary = self.library.get_vocab_size()
         self.model = self.library.model
         self.spelling = _Spelling(self.library.pre_tokenizer)
-        #: Whether capitals have the ids of small letters, a mark after a word its own, and small Latin letters reach the model unchanged.
+        #: Whether capitals have the ids of small letters, marks after a word their own, and small Latin letters reach the model unchanged.
         self.small = self.whole("Évitons") == self.whole("évitons")
         self.apart = self.whole("évitons.") == self.whole("évitons") + self.whole(".")
         self.plain = self.library.pre_tokenizer is not None and self.whole("évitons") == self.letters("évitons")
@@ -209,8 +211,9 @@ class WordEncoder(dict):
         return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(word.translate(self.spelling))])
 
     def __missing__(self, word: str) -> bytes:
-        if self.apart and word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            found = self[word[:-1]] + self[word[-1]]
+        bare = word.rstrip(MARKS) if self.apart else word
+        if len(bare) < len(word) and bare[-1:].lower().isalpha():
+            found = self[bare] + self[word[len(bare):]]
         elif self.plain and (low := word.lower() if self.small else word).isalpha() and low.islower() and max(low) < "\u0250":
             found = self.letters(low)
         else:
@@ -312,13 +315,14 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id", wit
                 ends = row["ends"]
                 starts = [0, *ends[:-1]]
                 first = before[row["part"]] + row["start"]
+                ids = block.read(0, row["n_ids"]).astype("<u4", copy=False).tobytes()
                 for at in range(0, len(ends), 4096):
-                    some = [block.read(a, b).astype("<u4").tobytes() for a, b in zip(starts[at:at + 4096], ends[at:at + 4096])]
+                    some = [ids[4 * a:4 * b] for a, b in zip(starts[at:at + 4096], ends[at:at + 4096])]
                     out = {
                         "id": pa.array(row["doc_ids"][at:at + 4096], pa.int64()),
                         "start": pa.array([first + a for a in starts[at:at + 4096]], pa.int64()),
-                        "n_tokens": pa.array([len(ids) // 4 for ids in some], pa.int64()),
-                        "ids_crc32": pa.array([zlib.crc32(ids) for ids in some], pa.int64()),
+                        "n_tokens": pa.array([len(own) // 4 for own in some], pa.int64()),
+                        "ids_crc32": pa.array([zlib.crc32(own) for own in some], pa.int64()),
                     }
                     if with_ids:
                         out["ids"] = pa.array(some, pa.binary())

@@ -101,7 +101,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     listed = rules.select(F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("id"), "host", "path", "verdict").withColumn(
         "key", _key(F.col("host")))
     spark = pages.sparkSession
-    sample = sorted(r[0] for r in urls.select("key", F.xxhash64("id", "key").alias("h")).orderBy("h").limit(SAMPLE).collect())
+    # About SAMPLE keys go to the driver, however many pages there are.
+    sample = sorted(r[0] for r in urls.select("key").sample(min(1.0, SAMPLE / max(1, pages.count())), seed=1).collect())
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = [sample[len(sample) * i // parts] for i in range(1, parts)] if sample else []
     schema = "kind int, id bigint, host string, path string, verdict string, key string"
