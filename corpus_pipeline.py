@@ -3,6 +3,11 @@
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, root)``, where
 ``docs`` is what the step before kept and ``root`` the folder of tables, and
 returns a DataFrame; all but the last return the columns of ``documents``.
+
+A null text counts as empty and is never toxic; of all empty texts one stays.
+Of equal texts the longest stays, then the one with the smallest id, and of near
+copies the one with the smallest id. An empty table passes through all stages.
+Columns besides ``doc_id`` and ``text`` are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -10,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import exact_dedup, ngram_join, packing, secret_scan, toxicity
+from cadence.llm import exact_dedup, ngram_join, secret_scan, toxicity
 from cadence.llm.common import read_table, written
-from cadence.llm.queries import TOXIC, training_lexicon
+from cadence.llm.queries import TOXIC, token_batches, training_lexicon
 from cadence.session import new_output_dir
 
 
@@ -28,9 +33,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group linked by five-word shingles with a Jaccard similarity of 0.8 or more."""
-    groups = ngram_join.near_copies(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """One document of each group linked by five-word shingles with a Jaccard similarity of 0.8 or more.
+
+    Rows that share an id, or have none, all stay: which of them a link belongs to cannot be told.
+    """
+    groups = ngram_join.near_copies(docs, words=5, percent=80).groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
+    return docs.join(groups.where("rows = 1 and doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,8 +49,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def batch_by_length(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document with its place in a batch of texts of similar length."""
-    return packing.length_batches(docs, with_text=True)
+    """Every document with its place in a batch of texts with a similar number of tokens."""
+    return token_batches(docs, with_text=True)
 
 
 STAGES = [
