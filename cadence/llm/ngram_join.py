@@ -9,9 +9,10 @@ heap, and the long ones are only probed for it by binary search.
 The same bound deals the work out. Of every set only its smallest n-gram
 hashes are listed, just enough that partners share ``spare`` of them, and the
 ``spare - 1`` longest of these lists are set aside. Passages that many texts
-share therefore bring no texts together. Sets that still meet in a list form a
-cluster; each cluster is searched by one task, or by one task for each pair of
-blocks when it is large.
+share therefore bring no texts together. Lists with the same smallest id are
+searched together, by one task, or by one task for each pair of blocks when
+they are long. So a set only meets sets that share a list with it or with that
+smallest id, however far chains of shared n-grams reach.
 
 Words are runs of anything but ASCII blanks, with A-Z in lower case. A text
 with fewer words than an n-gram has its whole word sequence as its only
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 from cadence.llm.common import block_pairs, runs_of, written
 from cadence.llm.graph import connected_components
 
-#: Sets in a block of a large cluster; a task holds two blocks.
+#: Sets in a block of long lists; a task holds two blocks.
 BLOCK_SETS = 1000
 #: DivideSkip's weight of a heap step against a binary search.
 MU = 0.0085
@@ -160,9 +161,32 @@ def _sets(words: int, percent: int):
     return listed
 
 
+def meetings(listed: DataFrame, percent: int) -> DataFrame:
+    """Deal sets to groups in which any two that share a list and may be partners meet: ``(group, id)``.
+
+    ``listed`` has a row ``(id, size, gram)`` for every list a set is in. A group
+    holds the lists with the same smallest id, for sets of similar size. A group
+    whose members all meet in an earlier one as well is left out.
+    """
+    def scale(size: Column) -> Column:  # rises by one when the size grows fourfold
+        return F.floor(F.length(F.bin(size)) / 2).cast("int")
+
+    largest = F.floor(F.col("size") * 100 / percent).cast("bigint")
+    sized = listed.select("id", "gram", F.explode(F.sequence(scale(F.col("size")), scale(largest))).alias("scale"))
+    heads = sized.groupBy("gram", "scale").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
+    dealt = sized.join(heads, ["gram", "scale"]).select("scale", "head", "id").distinct()
+    earliest = dealt.groupBy("scale", "id").agg(F.min("head").alias("first"))
+    needed = (
+        dealt.join(earliest, ["scale", "id"]).groupBy("scale", "head")
+        .agg(F.min("first").alias("low"), F.max("first").alias("high"))
+        .where("low < high or low = head").select("scale", "head")
+    )
+    return dealt.join(needed, ["scale", "head"]).select(F.struct("scale", "head").alias("group"), "id")
+
+
 def _search(words: int, percent: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, left, right), rows in runs_of(batches, ["component", "_left", "_right"]):
+        for (_, _, left, right), rows in runs_of(batches, ["scale", "head", "_left", "_right"]):
             ids, texts, block = (rows.column(c).to_pylist() for c in ("id", "text", "_block"))
             order = sorted(range(len(ids)), key=lambda i: (block[i], ids[i]))
             sets = [shingles(texts[i], words) for i in order]
@@ -204,15 +228,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .join(sets.where("grams is not null").select("id", "size"), "id")
         .withColumn("aside", F.greatest(F.lit(1), F.floor(least(least(F.col("size"))) / F.lit(9))) - 1)
         .where(F.size("l") > F.col("aside"))
-        .select("id", F.explode(F.slice("l", F.lit(1), F.size("l") - F.col("aside").cast("int"))).alias("l"))
-        .select("id", "l.gram")
+        .select("id", "size", F.explode(F.slice("l", F.lit(1), F.size("l") - F.col("aside").cast("int"))).alias("l"))
+        .select("id", "size", "l.gram")
     )
-    shared = written(shared, "shared")
-    meet = shared.groupBy("gram").agg(F.min("id").alias("b"), F.max("id").alias("top")).where("b < top")
-    clusters = connected_components(shared.join(meet, "gram").select(F.col("id").alias("a"), "b"))
+    met = written(meetings(written(shared, "shared"), percent), "meetings")
+    task = ["scale", "head", "_left", "_right"]
     links = (
-        texts.join(block_pairs(clusters, "component", "node", BLOCK_SETS).withColumnRenamed("node", "id"), "id")
-        .repartition("component", "_left", "_right").sortWithinPartitions("component", "_left", "_right")
+        texts.join(block_pairs(met, "group", "id", BLOCK_SETS).select("group.*", "id", "_left", "_right", "_block"), "id")
+        .repartition(*task).sortWithinPartitions(*task)
         .mapInArrow(_search(words, percent), "a bigint, b bigint")
     )
     found = connected_components(links.union(copies))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import tracemalloc
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +97,23 @@ def test_near_copies_equal_all_pairs(spark, docs, none):
     assert ngram_join.near_copies(none).count() == 0
 
 
-def test_large_cluster_is_searched_in_blocks(spark, monkeypatch):
+def test_chains_of_shared_ngrams_do_not_gather(spark):
+    chain = [(i, 20, g) for i in range(200) for g in (i, i + 1)]  # each set shares one list with the next
+    family = [(i, 20, g) for i in range(500, 540) for g in range(1000, 1010) if (i + g) % 11]  # sets that miss a few lists
+    sizes = [(900, 20, 5000), (901, 23, 5000), (902, 24, 5000), (903, 900, 5000), (904, 63, 7000), (905, 64, 7000)]
+    rows = chain + family + sizes
+    groups = {}
+    for r in ngram_join.meetings(spark.createDataFrame(rows, "id long, size long, gram long"), 85).collect():
+        groups.setdefault(r.group, set()).add(r.id)
+    assert max(len(g) for g in groups.values() if min(g) < 200) == 2
+    assert not any(903 in g for g in groups.values())
+    for _, a in groupby(sorted(rows, key=lambda r: r[2]), key=lambda r: r[2]):
+        for (x, m, _), (y, n, _) in combinations(list(a), 2):
+            if 100 * min(m, n) >= 85 * max(m, n):
+                assert any({x, y} <= g for g in groups.values())
+
+
+def test_long_lists_are_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", 5)
     rows = [(i, PROSE + " " + PROSE[::-1] + f" {i}") for i in range(40)]
     got = ngram_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
