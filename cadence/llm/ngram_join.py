@@ -213,8 +213,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         texts.mapInArrow(_sets(words, percent),
                          "id bigint, size bigint, first bigint, digest binary, grams array<bigint>"), "ngrams")
     holders = sets.where("digest is not null")
-    same = holders.groupBy("digest").agg(F.min("id").alias("b"))
-    copies = (holders.select("id", "digest").join(same, "digest").select(F.col("id").alias("a"), "b")
+    same = holders.groupBy("digest").agg(F.min("id").alias("b"), F.max("size").alias("size"))
+    copies = (holders.select("id", "digest").join(same.drop("size"), "digest").select(F.col("id").alias("a"), "b")
               .union(sets.where("first is not null").select("id", "first")))
 
     lists = sets.where("grams is not null").select("id", F.explode("grams").alias("gram"))
@@ -225,7 +225,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     shared = (
         lists.join(lengths, "gram").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("length", "gram"))).alias("l"))
-        .join(sets.where("grams is not null").select("id", "size"), "id")
+        .join(same.select(F.col("b").alias("id"), "size"), "id")  # one row of each group of equal sets
         .withColumn("aside", F.greatest(F.lit(1), F.floor(least(least(F.col("size"))) / F.lit(9))) - 1)
         .where(F.size("l") > F.col("aside"))
         .select("id", "size", F.explode(F.slice("l", F.lit(1), F.size("l") - F.col("aside").cast("int"))).alias("l"))
