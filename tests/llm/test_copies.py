@@ -145,3 +145,12 @@ def test_near_vectors_recall_and_odd_rows(spark):
     assert (found <= want).all() and found.sum() >= 0.9 * want.sum() > 0
     assert {i for i in range(1000, 1008) if got[i].n_links} == {1005, 1006} and got[1006].component_id == 1005
     assert not got[2000].n_links and got[2000].kept and embedding_dedup.near_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_that_share_an_id_keep_their_own_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 4)
+    rows = [(1, [1.0, 0.0, 0.0], "a", 0), (1, [0.0, 1.0, 0.0], "a", 0), (2, [1.0, 0.01, 0.0], "a", 0), (3, [0.0, 0.0, 1.0], "a", 0)]
+    rows += [(10 + i, [0.0, -1.0, i / 1000], "b", 0) for i in range(20)]  # one full bucket, dealt in blocks
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string, node int")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in embedding_dedup.near_vectors(frame).collect())
+    assert got == [(1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3)] + [(10 + i, 19, 10) for i in range(20)]
