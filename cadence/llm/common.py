@@ -50,6 +50,23 @@ def numbered(df: DataFrame, group: str, order: list[Column], cells: int, name: s
     )
 
 
+def likely_among(df: DataFrame, ids: DataFrame, id_col: str = "id", slots: int = 1 << 27) -> DataFrame:
+    """The rows of ``df`` whose id is in ``ids``, and by chance a few more, found without shuffling ``df``.
+
+    Ids are hashed to ``slots`` bits, which are broadcast: 16 MB, however many
+    ids there are. The more of the bits are set, the more other rows stay, so
+    a join by id has to follow.
+    """
+    def placed(rows: DataFrame) -> DataFrame:
+        slot = F.pmod(F.xxhash64(id_col), F.lit(slots))
+        return rows.select(F.struct("*").alias("row"), F.bitmap_bucket_number(slot).alias("map"), F.bitmap_bit_position(slot).alias("bit"))
+
+    maps = placed(ids).select("map", "bit").repartition("map").groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), F.col("bit") % 8)) % 2 == 1
+    return placed(df).join(F.broadcast(maps), "map").where(is_set).select("row.*")
+
+
 def runs_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
     """Consecutive rows with equal ``keys`` as one table each; the rows must come sorted by them.
 

@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.common import block_pairs, runs_of, written
+from cadence.llm.common import block_pairs, likely_among, runs_of, written
 from cadence.llm.graph import connected_components
 
 #: Sets in a block of long lists; a task holds two blocks.
@@ -234,7 +234,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     met = written(meetings(written(shared, "shared"), percent), "meetings")
     task = ["scale", "head", "_left", "_right"]
     links = (
-        texts.join(block_pairs(met, "group", "id", BLOCK_SETS).select("group.*", "id", "_left", "_right", "_block"), "id")
+        likely_among(texts, met).join(block_pairs(met, "group", "id", BLOCK_SETS).select("group.*", "id", "_left", "_right", "_block"), "id")
         .repartition(*task).sortWithinPartitions(*task)
         .mapInArrow(_search(words, percent), "a bigint, b bigint")
     )

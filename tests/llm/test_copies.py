@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from cadence.llm import embedding_dedup, exact_dedup, ngram_join
+from cadence.llm.common import likely_among
 from cadence.llm.graph import connected_components
 from tests.llm.conftest import PROSE, ROWS
 
@@ -154,3 +155,16 @@ def test_vectors_that_share_an_id_keep_their_own_links(spark, monkeypatch):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string, node int")
     got = sorted((r.vec_id, r.n_links, r.component_id) for r in embedding_dedup.near_vectors(frame).collect())
     assert got == [(1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3)] + [(10 + i, 19, 10) for i in range(20)]
+
+
+def test_rows_are_picked_by_a_bitmap_of_fixed_size(spark, docs, none):
+    rows = spark.range(-2000, 2000).selectExpr("id", "'x' AS _bits").repartition(3)
+    ids = rows.where("id % 40 = 0").select("id")
+    want = {r.id for r in ids.collect()}
+    exact = likely_among(rows, ids.union(ids).repartition(5))
+    assert exact.columns == rows.columns and {r.id for r in exact.collect()} == want
+    crowded = [r.id for r in likely_among(rows, ids, slots=1000).collect()]
+    assert want < set(crowded) and len(set(crowded)) == len(crowded) < 1000
+    assert likely_among(rows, ids.limit(0)).count() == 0
+    assert likely_among(docs, docs.where("doc_id = 3"), "doc_id").count() == 2
+    assert likely_among(none, docs, "doc_id").count() == 0
