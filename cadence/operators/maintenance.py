@@ -19,7 +19,7 @@ from cadence.operators.recurrence import expand_schedules
 from cadence.operators.runs import RUN_COLUMNS, distinct_runs
 from cadence.session import new_output_dir
 from cadence.sources.requests import parse_requests
-from cadence.sources.tables import write_table
+from cadence.sources.tables import deal_rows, write_table
 
 SCHEDULE_ENDPOINT = "/tasks"
 CRON_ENDPOINT = "/cron/tasks"
@@ -211,19 +211,22 @@ def materialize_runs(
     and then counted and numbered from there. A rule launches at
     most once per day, so the launches of one rule are bounded by its
     calendar span, never by the data volume: numbering them with a window
-    per rule cannot skew. Rule offsets are the running launch counts of all
-    lower rules (``ids.prefix_offsets`` over the per-rule counts), and the
-    join on ``schedule_id`` shares its shuffle with the window.
+    per rule cannot skew. The number of parts grows with the launches, so a
+    task sorts about as many however many rules there are. Rule offsets are
+    the running launch counts of all lower rules (``ids.prefix_offsets`` over
+    the per-rule counts), and the join on ``schedule_id`` shares its shuffle
+    and its sort with the window.
     """
     now = ts_lit(as_of)
     launches = write_table(
         expand_schedules(schedules, from_day, to_day), new_output_dir(schedules.sparkSession, "launches"))
     counts = launches.groupBy("schedule_id").agg(F.count("*").alias("_n"))
     offsets = ids.prefix_offsets(counts, "schedule_id", "_n").select("schedule_id", "_offset")
-    placed = launches.join(offsets, "schedule_id")
     position = F.row_number().over(Window.partitionBy("schedule_id").orderBy("launch_at"))
+    # Stored launches are so compact that the planner would take many rows for a table to broadcast.
+    placed = deal_rows(launches, "schedule_id").withColumn("_position", position).join(offsets.hint("merge"), "schedule_id")
     return placed.select(
-        (F.lit(start_id) + F.col("_offset") + position - 1).cast("bigint").alias("run_id"),
+        (F.lit(start_id) + F.col("_offset") + F.col("_position") - 1).cast("bigint").alias("run_id"),
         "schedule_id", "task_name", F.col("launch_at").alias("scheduled_at"), F.lit("R").alias("status"),
         now.alias("created_at"), now.alias("updated_at"),
     )

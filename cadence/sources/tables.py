@@ -48,6 +48,21 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Rows that one task sorts or numbers at a time: some tens of megabytes.
+ROWS_PER_PART = 250_000
+
+
+def deal_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned by ``keys`` into parts of about ``ROWS_PER_PART`` rows.
+
+    For a stored table, whose rows are counted first. Adaptive execution sizes
+    parts by their compressed bytes, and rows that compress well take many
+    times as much once they are sorted. It keeps an explicit number of parts,
+    so here a task's memory stays the same however large the table is.
+    """
+    return df.repartition(1 + df.count() // ROWS_PER_PART, *keys)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,

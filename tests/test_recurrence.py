@@ -6,9 +6,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence import schemas
 from cadence.operators import maintenance, recurrence
+from cadence.sources import tables
 from tests import models
 
 D = dt.date
@@ -127,6 +129,16 @@ def test_materialized_ids_are_consecutive_in_rule_then_time_order(spark):
     assert [(g[1], g[2]) for g in got] == want
 
 
+def test_launches_are_numbered_in_parts_of_bounded_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 500)
+    daily = [(D(2024, 1, 1), D(2024, 4, 9), "06:00:00", "daily", None, None, None)] * 100
+    df = tables.write_table(
+        maintenance.materialize_runs(rule_frame(spark, daily), "2024-01-01 00:00:00"), str(tmp_path / "runs"))
+    sizes = [r["count"] for r in df.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1_500
+    assert df.filter("run_id = (schedule_id - 1) * 100 + datediff(scheduled_at, date'2024-01-01') + 1").count() == 10_000
+
+
 def test_next_launch_beyond_every_tier(spark):
     rules = [
         (D(2097, 1, 1), D(2110, 12, 31), "06:00:00", "monthly", "2", None, "29"),
