@@ -244,7 +244,7 @@ def regenerate_runs(next_schedules: DataFrame, runs: DataFrame, applied: DataFra
     """
     names = applied.select("task_name").distinct()
     start_id = max(ids.high_water_mark(runs, "run_id"), id_floor or 0) + 1
-    all_runs = distinct_runs(runs)
+    all_runs = distinct_runs(deal_rows(runs, "run_id"))
     kept = all_runs.join(names, "task_name", "left_anti")
     history = None
     if keep_history:

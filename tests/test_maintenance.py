@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cadence import schemas
 from cadence.operators import maintenance as mt
 from cadence.operators import runs as ops
+from cadence.sources import tables
 from cadence.sources.requests import ingest_requests, parse_requests
 
 T = dt.datetime
@@ -122,6 +123,19 @@ def test_upsert_equals_one_by_one_application(spark):
         want, key=lambda r: r["schedule_id"])
 
 
+def test_kept_runs_are_collapsed_in_parts_of_bounded_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 500)
+    runs = spark.range(5_000).select(
+        F.col("id").alias("run_id"), F.lit(1).cast("long").alias("schedule_id"), F.lit("kept").alias("task_name"),
+        F.lit(T(2024, 1, 1)).alias("scheduled_at"), F.lit("S").alias("status"),
+        F.lit(T(2024, 1, 1)).alias("created_at"), F.lit(T(2024, 1, 1)).alias("updated_at"))
+    out = mt.regenerate_runs(
+        schedules_frame(spark, []), runs.union(runs), spark.createDataFrame([("gone",)], "task_name string"), AS_OF)
+    stored = tables.write_table(out, str(tmp_path / "runs"))
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 5_000 and max(sizes) <= 750
+
+
 def test_register_regenerates_runs_above_existing_ids(spark):
     base = [
         (1, "a", dt.date(2024, 1, 1), dt.date(2024, 1, 3), "09:00:00", "daily", None, None, None, "Y",
