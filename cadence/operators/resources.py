@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.numfmt import with_unit
 from cadence.functions.text import command_text
+from cadence.sources.tables import deal_rows
 
 GIB = 1024.0 ** 3
 MIB = 1024.0 ** 2
@@ -83,7 +84,21 @@ def disk_utilization(disk_samples: DataFrame) -> DataFrame:
     return latest.select("host", "drive", "sampled_at", "total_gb", "used_gb", used_pct.alias("used_pct"))
 
 
+# Neighbouring rows that stay together when samples are dealt out.
+NEIGHBOURS = 25_000
+
+
 def _top_k(samples: DataFrame, metric, k: int) -> DataFrame:
+    """The ``k`` rows of each host and instant with the greatest ``metric``, with their ``rank``.
+
+    Every part sorts its rows to cut them to ``k`` per instant, and the parts
+    of a stored table grow with it. So the rows are first dealt into parts of
+    bounded size, in runs of neighbours: an instant's samples are mostly
+    stored together and are still cut before they are gathered by instant,
+    and an instant with very many processes spreads over several parts.
+    """
+    place = F.floor(F.monotonically_increasing_id() / NEIGHBOURS)
+    samples = deal_rows(samples.withColumn("_place", place), "_place").drop("_place")
     w = Window.partitionBy("host", "sampled_at").orderBy(F.desc(metric), F.asc("pid"))
     return samples.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 

@@ -58,9 +58,11 @@ def deal_rows(df: DataFrame, *keys: str) -> DataFrame:
     For a stored table, whose rows are counted first. Adaptive execution sizes
     parts by their compressed bytes, and rows that compress well take many
     times as much once they are sorted. It keeps an explicit number of parts,
-    so here a task's memory stays the same however large the table is.
+    so here a task's memory stays the same however large the table is. Rows
+    that fit one part are left where they are.
     """
-    return df.repartition(1 + df.count() // ROWS_PER_PART, *keys)
+    parts = 1 + df.count() // ROWS_PER_PART
+    return df.repartition(parts, *keys) if parts > 1 else df
 
 
 def write_partitioned(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from cadence.operators import resources as samples
 from cadence.plans import cron, kpis, monitoring, recurrence, resources, runs
+from cadence.sources import tables
 
 
 def plan_text(df) -> str:
@@ -42,6 +46,19 @@ def test_top_k_is_cut_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in below and text.count("WindowGroupLimit") == 2
 
 
+def test_top_k_sorts_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 500)
+    monkeypatch.setattr(samples, "NEIGHBOURS", 7)
+    frame = spark.range(10_000).selectExpr(
+        "concat('host', id div 5000) AS host", "timestamp_seconds(id div 10) AS sampled_at", "id AS pid", "'python' AS name",
+        "CAST(id * 7 % 10 AS double) AS cpu_pct", "array('python', 'job.py') AS cmdline")
+    top = samples.top_cpu_processes(frame, 2)
+    below = plan_text(top).split("Exchange hashpartitioning(host", 1)[1].split("WindowGroupLimit", 1)[1]
+    assert re.search(r"Exchange hashpartitioning\(_place#\d+L, 21\)", below)
+    got = sorted((r.rank, r.pid % 10, r.cpu_pct) for r in top.collect())
+    assert got == [(1, 7, 9.0)] * 1_000 + [(2, 4, 8.0)] * 1_000
+
+
 def test_search_limit_is_a_top_n_not_a_sort(spark, sf001):
     text = plan_text(runs.search_runs(spark, sf001, limit="10"))
     assert "TakeOrderedAndProject" in text
