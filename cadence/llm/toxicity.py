@@ -42,6 +42,8 @@ SAMPLE = 12_000
 SHORTEST, LONGEST, FUZZY = 3, 12, 5
 #: Characters before a hit that may hold a verb of reporting, and the weight left to a quoted hit.
 WINDOW, QUOTED = 60, 0.25
+#: Words without a hit that a task remembers at a time, about 10 MB.
+REMEMBERED = 100_000
 WORDS = re.compile(r"[^\W\d_]+").findall
 # Verbs that introduce somebody else's words.
 REPORTING = re.compile(r"\b(?:said|says|wrote|writes|called|quoted|quotes|reported|reports)\b[^.!?]*$")
@@ -241,7 +243,7 @@ def text_scorer(lexicon: dict[str, tuple[float, float]]):
             if weight:
                 found[word] = weight
             else:
-                if len(clean) >= 1_000_000:
+                if len(clean) >= REMEMBERED:
                     clean.clear()
                 clean.add(word)
         if not found:
@@ -259,13 +261,15 @@ def text_scorer(lexicon: dict[str, tuple[float, float]]):
 
 
 def score_toxicity(docs: DataFrame, lexicon: dict[str, tuple[float, float]], text_col: str = "text") -> DataFrame:
-    """Rows of ``(doc, score)``: each row of ``docs`` as a struct, and its score from 0 to 1."""
-    rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
+    """Rows of ``(doc, score)``: each row of ``docs`` as a struct, and its score from 0 to 1.
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Only the texts go to Python, and only the scores come back.
+    """
+    @F.arrow_udf("double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         score = text_scorer(lexicon)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([score(t) for t in batch.column(1).to_pylist()], pa.float64())], ["doc", "score"])
+        for texts in batches:
+            yield pa.array([score(t.as_py()) for t in texts], pa.float64())
 
-    return rows.mapInArrow(scored, rows.select("doc", F.lit(0.0).alias("score")).schema)
+    # Called nondeterministic, it runs once a row, even where both a filter and a column use the score.
+    return docs.select(F.struct("*").alias("doc"), scored.asNondeterministic()(text_col).alias("score"))
